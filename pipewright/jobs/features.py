@@ -34,7 +34,14 @@ from pyspark.sql import functions as F
 
 from pipewright.functions.vectors import neg_zero_free, to_array
 from pipewright.operators.ranking import exact_quantiles
-from pipewright.sources.samples import FEATURES, distinct_samples, raw_samples, usable_samples
+from pipewright.sources.samples import (
+    DISTINCT_SAMPLES_SQL,
+    FEATURES,
+    USABLE_SAMPLES_SQL,
+    distinct_samples,
+    raw_samples,
+    usable_samples,
+)
 
 # Bands of the response: (-inf, 5), [5, 10), [10, 15), [15, +inf).
 TARGET_SPLITS = [float("-inf"), 5.0, 10.0, 15.0, float("inf")]
@@ -89,6 +96,8 @@ def vector_index_slots(spark: SparkSession, root: str) -> DataFrame:
 def rformula_design(spark: SparkSession, root: str) -> DataFrame:
     """Features and label from the formula ``target ~ grp + data_1``."""
     rows = usable_samples(spark, root).where(F.col("grp").isNotNull() & F.col("target").isNotNull())
+    # An existing column named like the formula's label would be taken as the label.
+    rows = rows.select("sample_id", "grp", "data_1", "target")
     formula = RFormula(formula="target ~ grp + data_1", stringIndexerOrderType="frequencyDesc")
     out = formula.fit(rows).transform(rows)
     return out.select("sample_id", to_array("features").alias("features"), "label")
@@ -229,3 +238,107 @@ def chisq_select(spark: SparkSession, root: str) -> DataFrame:
     # Five rows, one per feature: a single-partition window is the plain choice here.
     return table.withColumn("selected", F.row_number().over(order) <= 2)
 
+
+
+# Reference SQL of the feature jobs.
+_U = f"WITH u AS ({USABLE_SAMPLES_SQL})"
+_LEVELS = "lv AS (SELECT grp, count(*) AS n FROM u WHERE grp IS NOT NULL GROUP BY grp), " + (
+    "ix AS (SELECT grp, CAST(row_number() OVER (ORDER BY n DESC, grp ASC) - 1 AS DOUBLE) AS gi FROM lv)"
+)
+
+STRING_INDEX_GRP_SQL = f"""{_U}, {_LEVELS}
+SELECT ix.grp, ix.gi AS grp_index, lv.n AS n_rows FROM ix JOIN lv USING (grp)
+UNION ALL
+SELECT NULL, (SELECT CAST(count(*) AS DOUBLE) FROM lv), count(*) FROM u WHERE grp IS NULL HAVING count(*) > 0"""
+
+INDEX_TO_STRING_ROUNDTRIP_SQL = f"""{_U}, {_LEVELS}
+SELECT u.sample_id, ix.gi AS grp_index, u.grp AS grp_back FROM u JOIN ix USING (grp)"""
+
+ONE_HOT_GRP_SQL = f"""{_U}, {_LEVELS}
+SELECT u.sample_id,
+       list_transform(range((SELECT count(*) FROM lv) - 1), lambda i: CASE WHEN i = ix.gi THEN 1.0 ELSE 0.0 END) AS onehot
+FROM u JOIN ix USING (grp)"""
+
+VECTOR_INDEX_SLOTS_SQL = f"""{_U},
+c AS (SELECT sample_id, greatest(-3.0, least(3.0, floor(data_4))) AS c, data_1 FROM u),
+vals AS (SELECT DISTINCT c FROM c),
+z AS (SELECT count(*) FILTER (WHERE c = 0) AS has_zero FROM vals)
+SELECT sample_id,
+       [CASE WHEN c.c = 0 THEN 0.0
+             ELSE CAST((SELECT count(*) FROM vals v WHERE v.c <> 0 AND v.c < c.c) + (SELECT has_zero FROM z) AS DOUBLE) END,
+        data_1] AS indexed
+FROM c"""
+
+RFORMULA_DESIGN_SQL = f"""WITH u AS (SELECT * FROM ({USABLE_SAMPLES_SQL}) WHERE grp IS NOT NULL AND target IS NOT NULL), {_LEVELS}
+SELECT u.sample_id,
+       list_concat(list_transform(range((SELECT count(*) FROM lv) - 1), lambda i: CASE WHEN i = ix.gi THEN 1.0 ELSE 0.0 END),
+                   [u.data_1]) AS features,
+       u.target AS label
+FROM u JOIN ix USING (grp)"""
+
+BINARIZE_FEATURE_SQL = f"""{_U}
+SELECT sample_id, CASE WHEN data_1 > 0.5 THEN 1.0 ELSE 0.0 END AS flag FROM u"""
+
+BUCKETIZE_TARGET_SQL = f"""WITH d AS ({DISTINCT_SAMPLES_SQL})
+SELECT sample_id,
+       CASE WHEN target IS NULL OR isnan(target) THEN 4.0 WHEN target < 5 THEN 0.0 WHEN target < 10 THEN 1.0
+            WHEN target < 15 THEN 2.0 ELSE 3.0 END AS band
+FROM d"""
+
+QUANTILE_BUCKETS_TARGET_SQL = f"""WITH d AS ({DISTINCT_SAMPLES_SQL}),
+o AS (SELECT target AS t, row_number() OVER (ORDER BY target) AS rn, count(*) OVER () AS n
+      FROM d WHERE target IS NOT NULL AND NOT isnan(target)),
+s AS (SELECT DISTINCT t FROM o WHERE rn = ceil(n * 0.25) OR rn = ceil(n * 0.5) OR rn = ceil(n * 0.75))
+SELECT sample_id,
+       CAST(CASE WHEN target IS NULL OR isnan(target) THEN (SELECT count(*) + 1 FROM s)
+                 ELSE (SELECT count(*) FROM s WHERE s.t <= d.target) END AS DOUBLE) AS bucket
+FROM d"""
+
+ASSEMBLE_AND_SLICE_SQL = f"""{_U}
+SELECT sample_id, [data_1, data_2, data_3, data_4, data_5] AS features, [data_2, data_4] AS sliced FROM u"""
+
+_MEANS = ", ".join(f"avg({c}) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c})) AS m_{c}" for c in FEATURES)
+IMPUTE_MEAN_SQL = f"""WITH d AS ({DISTINCT_SAMPLES_SQL}), m AS (SELECT {_MEANS} FROM d)
+SELECT sample_id, {", ".join(f"CASE WHEN {c} IS NULL OR isnan({c}) THEN m_{c} ELSE {c} END AS {c}" for c in FEATURES)}
+FROM d, m"""
+
+_STATS = ", ".join(
+    f"avg({c}) AS mean_{c}, stddev_samp({c}) AS sd_{c}, min({c}) AS lo_{c}, max({c}) AS hi_{c}, max(abs({c})) AS a_{c}"
+    for c in FEATURES
+)
+STANDARD_SCALE_SQL = f"""{_U}, s AS (SELECT {_STATS} FROM u)
+SELECT sample_id, [{", ".join(f"CASE WHEN sd_{c} = 0 THEN 0.0 ELSE ({c} - mean_{c}) / sd_{c} END" for c in FEATURES)}] AS scaled
+FROM u, s"""
+
+MINMAX_SCALE_SQL = f"""{_U}, s AS (SELECT {_STATS} FROM u)
+SELECT sample_id, [{", ".join(f"CASE WHEN hi_{c} = lo_{c} THEN 0.5 ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) END" for c in FEATURES)}] AS scaled
+FROM u, s"""
+
+MAXABS_SCALE_SQL = f"""{_U}, s AS (SELECT {_STATS} FROM u)
+SELECT sample_id, [{", ".join(f"CASE WHEN a_{c} = 0 THEN 0.0 ELSE {c} / a_{c} END" for c in FEATURES)}] AS scaled
+FROM u, s"""
+
+_L2 = "sqrt(" + " + ".join(f"{c} * {c}" for c in FEATURES) + ")"
+_L1 = "(" + " + ".join(f"abs({c})" for c in FEATURES) + ")"
+NORMALIZE_ROWS_SQL = f"""{_U}
+SELECT sample_id,
+       [{", ".join(f"CASE WHEN {_L2} = 0 THEN 0.0 ELSE {c} / {_L2} END" for c in FEATURES)}] AS l2,
+       [{", ".join(f"CASE WHEN {_L1} = 0 THEN 0.0 ELSE {c} / {_L1} END" for c in FEATURES)}] AS l1
+FROM u"""
+
+POLYNOMIAL_DEGREE2_SQL = f"""{_U}
+SELECT sample_id, [data_1, data_1 * data_1, data_2, data_1 * data_2, data_2 * data_2] AS poly FROM u"""
+
+DCT_FEATURES_SQL = f"""{_U}
+SELECT sample_id, [
+  sqrt(1.0 / 3) * (data_1 + data_2 + data_3),
+  sqrt(2.0 / 3) * (data_1 * cos(pi() * 0.5 / 3) + data_2 * cos(pi() * 1.5 / 3) + data_3 * cos(pi() * 2.5 / 3)),
+  sqrt(2.0 / 3) * (data_1 * cos(pi() * 0.5 * 2 / 3) + data_2 * cos(pi() * 1.5 * 2 / 3) + data_3 * cos(pi() * 2.5 * 2 / 3))
+] AS dct FROM u"""
+
+ELEMENTWISE_SCALE_SQL = f"""{_U}
+SELECT sample_id, [data_1 * 1.0, data_2 * 0.5, data_3 * 2.0, data_4 * 0.0 + 0.0, data_5 * -1.0] AS scaled FROM u"""
+
+INTERACTION_TERMS_SQL = f"""{_U}
+SELECT sample_id, [data_1 * data_3, data_1 * data_4, data_1 * data_5, data_2 * data_3, data_2 * data_4, data_2 * data_5]
+       AS products FROM u"""

@@ -74,3 +74,11 @@ def ingest_samples(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     finally:
         judged.unpersist()
     return spark.read.schema(SAMPLES).parquet(clean_path)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the same row sets.
+DISTINCT_SAMPLES_SQL = "SELECT DISTINCT * FROM samples"
+USABLE_SAMPLES_SQL = (
+    "SELECT DISTINCT * FROM samples WHERE label IN (0.0, 1.0)"
+    + "".join(f" AND {c} IS NOT NULL AND NOT isnan({c})" for c in FEATURES)
+)
