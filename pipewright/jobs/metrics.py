@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pipewright.functions.split import in_first_part
 from pipewright.operators import evaluation as E
 from pipewright.operators import ranking
-from pipewright.sources.samples import usable_samples
+from pipewright.sources.samples import USABLE_SAMPLES_SQL, usable_samples
 
 # Seed and share of the repeatable train/evaluation split.
 SPLIT_SEED = 123456
@@ -63,3 +63,43 @@ def keyed_split_sizes(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy(side.alias("side")).agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"), F.avg("label").alias("positive_rate")
     )
+
+
+# Reference SQL of the metric jobs.
+_SCORED = f"WITH u AS ({USABLE_SAMPLES_SQL}), s AS (SELECT data_1 + data_2 + data_3 AS score, label FROM u)"
+
+BINARY_AUC_ROC_SQL = f"""{_SCORED},
+r AS (SELECT label, rank() OVER (ORDER BY score) AS rk, count(*) OVER (PARTITION BY score) AS c FROM s),
+t AS (SELECT sum(CASE WHEN label = 1 THEN rk + (c - 1) / 2.0 ELSE 0 END) AS rpos,
+             count(*) FILTER (WHERE label = 1) AS np, count(*) FILTER (WHERE label = 0) AS nn FROM r)
+SELECT 'areaUnderROC' AS metric, (rpos - np * (np + 1) / 2.0) / (np * nn) AS value, np AS n_pos, nn AS n_neg FROM t"""
+
+BINARY_AUC_PR_SQL = f"""{_SCORED},
+g AS (SELECT score, sum(label) AS pos, count(*) - sum(label) AS neg FROM s GROUP BY score),
+c AS (SELECT score, pos, sum(pos) OVER (ORDER BY score DESC) AS tp, sum(neg) OVER (ORDER BY score DESC) AS fp FROM g),
+p AS (SELECT pos, tp / (tp + fp) AS prec, lag(tp / (tp + fp)) OVER (ORDER BY score DESC) AS prev FROM c)
+SELECT 'areaUnderPR' AS metric, sum(pos / (SELECT sum(pos) FROM g) * (prec + coalesce(prev, prec)) / 2) AS value FROM p"""
+
+MULTICLASS_METRICS_SQL = f"""WITH u AS ({USABLE_SAMPLES_SQL}),
+s AS (SELECT CASE WHEN target < 9 THEN 0 WHEN target <= 11 THEN 1 ELSE 2 END AS k,
+             CASE WHEN data_1 < -0.5 THEN 0 WHEN data_1 <= 0.5 THEN 1 ELSE 2 END AS p
+      FROM u WHERE target IS NOT NULL),
+cls AS (SELECT k AS c FROM s UNION SELECT p FROM s),
+pc AS (SELECT c, (SELECT count(*) FROM s WHERE k = c) AS n_c, (SELECT count(*) FROM s WHERE p = c) AS pred_c,
+              (SELECT count(*) FROM s WHERE k = c AND p = c) AS tp FROM cls),
+m AS (SELECT c, n_c, tp, CASE WHEN pred_c > 0 THEN tp / pred_c ELSE 0 END AS prec,
+             CASE WHEN n_c > 0 THEN tp / n_c ELSE 0 END AS rec FROM pc),
+f AS (SELECT *, CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0 END AS f1 FROM m),
+n AS (SELECT count(*) AS n FROM s)
+SELECT 'accuracy' AS metric, sum(tp) / (SELECT n FROM n) AS value FROM f
+UNION ALL SELECT 'weightedPrecision', sum(n_c * prec) / (SELECT n FROM n) FROM f
+UNION ALL SELECT 'weightedRecall', sum(n_c * rec) / (SELECT n FROM n) FROM f
+UNION ALL SELECT 'f1', sum(n_c * f1) / (SELECT n FROM n) FROM f"""
+
+REGRESSION_METRICS_SQL = f"""WITH u AS ({USABLE_SAMPLES_SQL}),
+e AS (SELECT target, 10 + 2 * data_1 - data_2 + 0.5 * data_3 - target AS err FROM u WHERE target IS NOT NULL),
+a AS (SELECT avg(err * err) AS mse, avg(abs(err)) AS mae, sum(err * err) AS sse, var_pop(target) * count(*) AS sst FROM e)
+SELECT 'mse' AS metric, mse AS value FROM a
+UNION ALL SELECT 'rmse', sqrt(mse) FROM a
+UNION ALL SELECT 'r2', 1 - sse / sst FROM a
+UNION ALL SELECT 'mae', mae FROM a"""

@@ -37,7 +37,7 @@ from pipewright.jobs.metrics import three_class_label
 from pipewright.operators import text as X
 from pipewright.operators.labels import current_labels
 from pipewright.session import checkpoint_dir, work_dir
-from pipewright.sources.samples import FEATURES, usable_samples
+from pipewright.sources.samples import FEATURES, USABLE_SAMPLES_SQL, usable_samples
 from pipewright.sources.tables import read_table
 
 SEED = 2024
@@ -309,3 +309,52 @@ def lda_label_agreement(spark: SparkSession, root: str, topics: DataFrame) -> fl
     top = F.when(F.col("topics")[0] >= F.col("topics")[1], 0.0).otherwise(1.0)
     agree = joined.agg(F.avg((top == F.col("label")).cast("double")).alias("a")).first()["a"]
     return max(agree, 1.0 - agree) if agree is not None else 0.0
+
+
+# Reference SQL of the model jobs whose fitted values have a closed form.
+_GT = f"WITH u AS (SELECT * FROM ({USABLE_SAMPLES_SQL}) WHERE grp IS NOT NULL AND target IS NOT NULL)"
+
+LOGISTIC_GROUP_RATES_SQL = f"""{_GT}
+SELECT grp, count(*) AS n_rows, avg(CASE WHEN target > 9.5 THEN 1.0 ELSE 0.0 END) AS rate,
+       avg(CASE WHEN target > 9.5 THEN 1.0 ELSE 0.0 END) AS probability
+FROM u GROUP BY grp"""
+
+GROUP_MAJORITY_SQL = f"""{_GT}
+SELECT grp, count(*) AS n_rows, CASE WHEN avg(CASE WHEN target > 9.5 THEN 1.0 ELSE 0.0 END) > 0.5 THEN 1.0 ELSE 0.0 END
+       AS prediction
+FROM u GROUP BY grp"""
+
+SEPARABLE_SQL = f"""WITH u AS ({USABLE_SAMPLES_SQL})
+SELECT sample_id, CASE WHEN data_1 > 0 THEN 1.0 ELSE 0.0 END AS y, CASE WHEN data_1 > 0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM u"""
+
+NAIVE_BAYES_BERNOULLI_SQL = f"""WITH u AS ({USABLE_SAMPLES_SQL}),
+f AS ({" UNION ALL ".join(f"SELECT label, '{c}' AS feature, CASE WHEN {c} > 0 THEN 1 ELSE 0 END AS x FROM u" for c in FEATURES)}),
+n AS (SELECT count(*) AS n FROM u),
+c AS (SELECT label, count(*) AS n_c FROM u GROUP BY label)
+SELECT f.label, f.feature, ln((c.n_c + 1.0) / ((SELECT n FROM n) + 2.0)) AS log_prior,
+       ln((sum(f.x) + 1.0) / (c.n_c + 2.0)) AS log_theta
+FROM f JOIN c USING (label) GROUP BY f.label, f.feature, c.n_c"""
+
+ONE_VS_REST_GROUP_CLASS_SQL = f"""{_GT},
+k AS (SELECT grp, CASE WHEN target < 9 THEN 0.0 WHEN target <= 11 THEN 1.0 ELSE 2.0 END AS k FROM u),
+s AS (SELECT grp, k, count(*) AS c FROM k GROUP BY grp, k)
+SELECT grp, sum(c) AS n_rows, arg_max(k, c) AS prediction FROM s GROUP BY grp"""
+
+GLM_POISSON_GROUP_MEANS_SQL = f"""{_GT}
+SELECT grp, count(*) AS n_rows, avg(target) AS mean, avg(target) AS fitted FROM u WHERE target > 0 GROUP BY grp"""
+
+DECISION_TREE_REGRESS_GROUPS_SQL = f"""{_GT}
+SELECT grp, count(*) AS n_rows, avg(target) AS prediction, var_pop(target) AS variance FROM u GROUP BY grp"""
+
+GROUP_MEANS_SQL = f"""{_GT}
+SELECT grp, count(*) AS n_rows, avg(target) AS prediction FROM u GROUP BY grp"""
+
+# Isotonic fit at point i = max over j <= i of min over k >= i of the mean response of points j..k.
+ISOTONIC_FIT_SQL = f"""WITH u AS ({USABLE_SAMPLES_SQL}),
+p AS (SELECT round(data_1, 1) AS x, sum(target) AS s, count(*) AS c FROM u
+      WHERE target IS NOT NULL AND data_1 BETWEEN -5 AND 5 GROUP BY round(data_1, 1)),
+o AS (SELECT x, s, c, row_number() OVER (ORDER BY x) AS i, sum(s) OVER (ORDER BY x) AS cs, sum(c) OVER (ORDER BY x) AS cc FROM p),
+seg AS (SELECT a.i AS j, b.i AS k, (b.cs - a.cs + a.s) / (b.cc - a.cc + a.c) AS m FROM o a JOIN o b ON a.i <= b.i),
+inner_min AS (SELECT o.i, seg.j, min(seg.m) AS m FROM o JOIN seg ON seg.j <= o.i AND seg.k >= o.i GROUP BY o.i, seg.j)
+SELECT o.x, o.c AS n_rows, max(inner_min.m) AS fitted FROM o JOIN inner_min USING (i) GROUP BY o.x, o.c"""

@@ -13,7 +13,7 @@ from pipewright.functions.split import key_uniform
 from pipewright.jobs.features import TARGET_SPLITS
 from pipewright.session import work_dir
 from pipewright.sources import samples as S
-from pipewright.sources.samples import FEATURES, usable_samples
+from pipewright.sources.samples import FEATURES, USABLE_SAMPLES_SQL, usable_samples
 
 # Statements of the SQL statement stage jobs; __THIS__ is the stage's input table.
 PROJECTION_STATEMENT = (
@@ -140,3 +140,36 @@ def synth_two_class_gaussian(spark: SparkSession, root: str, seed: int = SYNTH_S
     p = counts.get(1.0, 0) / n if n else 0.0
     out = two_class_gaussian(spark, stats.drop("n_label"), n, p, seed)
     return out
+
+
+# Reference SQL of the sample jobs.
+INGEST_SAMPLES_SQL = USABLE_SAMPLES_SQL
+
+_LATE = "ingested_at > recorded_at + INTERVAL 1 DAY"
+_REJECT = "NOT coalesce(label IN (0.0, 1.0)" + "".join(
+    f" AND {c} IS NOT NULL AND NOT isnan({c})" for c in FEATURES
+) + ", false)"
+DATASET_QUALITY_PROFILE_SQL = f"""WITH raw AS (SELECT dataset, count(*) AS n_raw FROM samples GROUP BY dataset),
+d AS (SELECT DISTINCT * FROM samples)
+SELECT d.dataset, raw.n_raw, count(*) AS n_distinct, raw.n_raw - count(*) AS n_repeated,
+       count(*) FILTER (WHERE {_LATE}) AS n_late, count(*) FILTER (WHERE {_REJECT}) AS n_rejected,
+       count(*) FILTER (WHERE grp IS NULL) AS null_grp, count(*) FILTER (WHERE target IS NULL) AS null_target
+FROM d JOIN raw USING (dataset) GROUP BY d.dataset, raw.n_raw"""
+
+SQL_STAGE_PROJECTION_SQL = f"""WITH u AS ({USABLE_SAMPLES_SQL})
+SELECT sample_id, data_1 * data_2 AS d12, CASE WHEN weight = 0 THEN NULL ELSE target / weight END AS ratio FROM u"""
+
+SQL_STAGE_FILTER_SQL = f"""WITH u AS ({USABLE_SAMPLES_SQL})
+SELECT sample_id, grp, weight FROM u WHERE weight > 1.0 AND grp IN ('A', 'R')"""
+
+SQL_STAGE_GROUPED_SQL = f"""WITH u AS ({USABLE_SAMPLES_SQL}),
+b AS (SELECT *, CASE WHEN target IS NULL OR isnan(target) THEN 4.0 WHEN target < 5 THEN 0.0 WHEN target < 10 THEN 1.0
+                     WHEN target < 15 THEN 2.0 ELSE 3.0 END AS band FROM u)
+SELECT dataset, band, count(*) AS n_rows, avg(target) AS mean_target, count(*) FILTER (WHERE {_LATE}) AS n_late
+FROM b GROUP BY dataset, band"""
+
+SQL_STAGE_WINDOW_TOPK_SQL = f"""WITH u AS ({USABLE_SAMPLES_SQL}),
+r AS (SELECT dataset, sample_id, target,
+             row_number() OVER (PARTITION BY dataset ORDER BY target DESC, sample_id ASC) AS rank
+      FROM u WHERE target IS NOT NULL)
+SELECT dataset, CAST(rank AS INTEGER) AS rank, sample_id, target FROM r WHERE rank <= 3"""
