@@ -95,25 +95,43 @@ def als_explicit_scores(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(clean).select("user_id", "item_id", "rating", F.col("prediction").cast("float"))
 
 
+def _ranked(recs: DataFrame, k: int) -> DataFrame:
+    """(user_id, rank, item_id, score): candidates ordered by score, then smaller item id."""
+    ordered = F.array_sort(
+        F.transform("recommendations", lambda r: F.struct((-r["rating"]).alias("k"), r["item_id"].alias("item_id"), r["rating"].alias("score")))
+    )
+    top = recs.select("user_id", F.slice(ordered, 1, k).alias("recs"))
+    return top.select("user_id", F.posexplode("recs").alias("pos", "r")).select(
+        "user_id",
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("r.item_id").alias("item_id"),
+        F.col("r.score").cast("float").alias("score"),
+    )
+
+
+def top_items(model: ALSModel, k: int) -> DataFrame:
+    """Exact top ``k`` items per user, ties broken by smaller item id.
+
+    ``recommendForAllUsers`` ranks blocks of users against blocks of items and keeps the best
+    per user. One spare candidate shows where the cut is clean (the spare scores strictly
+    below the k-th); users with a tie across the cut are re-ranked over the whole catalogue,
+    which is bounded by the number of items, so no tied item is left out arbitrarily.
+    """
+    recs = model.recommendForAllUsers(k + 1).persist()
+    kth = F.element_at(F.array_sort(F.transform("recommendations", lambda r: -r["rating"])), k)
+    spare = F.element_at(F.array_sort(F.transform("recommendations", lambda r: -r["rating"])), k + 1)
+    tied = F.coalesce(kth == spare, F.lit(False))
+    clean = recs.where(~tied)
+    ambiguous = recs.where(tied).select("user_id")
+    n_items = model.itemFactors.count()
+    full = model.recommendForUserSubset(ambiguous, n_items)
+    return _ranked(clean, k).unionByName(_ranked(full, k))
+
+
 def als_top_items_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Ten highest-scoring items per user from the explicit model (ties: smaller item_id)."""
     clean = clean_ratings(read_table(spark, root, "ratings")).persist()
-    model = explicit_model(spark, clean)
-    # One spare candidate per user lets ties at the cut be ordered by item id.
-    recs = model.recommendForAllUsers(TOP_ITEMS + 1)
-    ranked = recs.select(
-        "user_id",
-        F.slice(
-            F.array_sort(
-                F.transform("recommendations", lambda r: F.struct((-r["rating"]).alias("k"), r["item_id"].alias("item_id"), r["rating"].alias("score")))
-            ),
-            1,
-            TOP_ITEMS,
-        ).alias("recs"),
-    )
-    return ranked.select("user_id", F.posexplode("recs").alias("pos", "r")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.item_id").alias("item_id"), F.col("r.score").cast("float").alias("score")
-    )
+    return top_items(explicit_model(spark, clean), TOP_ITEMS)
 
 
 def basket_feedback(baskets: DataFrame) -> DataFrame:
