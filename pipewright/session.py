@@ -47,7 +47,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="pipewright-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, local)
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
