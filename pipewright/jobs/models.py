@@ -236,7 +236,7 @@ def isotonic_fit(spark: SparkSession, root: str) -> DataFrame:
     """Best non-decreasing step function of the response on data_1 rounded to one decimal."""
     rows = usable_samples(spark, root).where(
         F.col("target").isNotNull() & F.col("data_1").between(-5.0, 5.0)
-    ).select(F.round("data_1", 1).alias("x"), "target")
+    ).select((F.round("data_1", 1) + F.lit(0.0)).alias("x"), "target")
     model = IsotonicRegression(featuresCol="x", labelCol="target", isotonic=True).fit(rows)
     points = rows.groupBy("x").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
     return model.transform(points).select("x", "n_rows", F.col("prediction").alias("fitted"))
@@ -352,8 +352,8 @@ SELECT grp, count(*) AS n_rows, avg(target) AS prediction FROM u GROUP BY grp"""
 
 # Isotonic fit at point i = max over j <= i of min over k >= i of the mean response of points j..k.
 ISOTONIC_FIT_SQL = f"""WITH u AS ({USABLE_SAMPLES_SQL}),
-p AS (SELECT round(data_1, 1) AS x, sum(target) AS s, count(*) AS c FROM u
-      WHERE target IS NOT NULL AND data_1 BETWEEN -5 AND 5 GROUP BY round(data_1, 1)),
+p AS (SELECT round(data_1, 1) + 0.0 AS x, sum(target) AS s, count(*) AS c FROM u
+      WHERE target IS NOT NULL AND data_1 BETWEEN -5 AND 5 GROUP BY round(data_1, 1) + 0.0),
 o AS (SELECT x, s, c, row_number() OVER (ORDER BY x) AS i, sum(s) OVER (ORDER BY x) AS cs, sum(c) OVER (ORDER BY x) AS cc FROM p),
 seg AS (SELECT a.i AS j, b.i AS k, (b.cs - a.cs + a.s) / (b.cc - a.cc + a.c) AS m FROM o a JOIN o b ON a.i <= b.i),
 inner_min AS (SELECT o.i, seg.j, min(seg.m) AS m FROM o JOIN seg ON seg.j <= o.i AND seg.k >= o.i GROUP BY o.i, seg.j)
