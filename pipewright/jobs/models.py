@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from pipewright.functions.vectors import slot_sum, to_array
 from pipewright.jobs.metrics import three_class_label
+from pipewright.operators import mixture
 from pipewright.operators import text as X
 from pipewright.operators.labels import current_labels
 from pipewright.session import checkpoint_dir, work_dir
@@ -268,12 +269,14 @@ def bisecting_kmeans_separated_groups(spark: SparkSession, root: str) -> DataFra
 
 
 def gaussian_mixture_separated_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Gaussian mixture on the same groups: component probabilities per sample."""
+    """Gaussian mixture on the same groups: component probabilities per sample.
+
+    Probabilities come from the fitted components in log space (see ``operators.mixture``),
+    so a clipped outlier still goes to its own group's component with near certainty.
+    """
     data, k = _separated_groups(spark, root)
     model = GaussianMixture(k=k, maxIter=100, seed=SEED).fit(data)
-    return model.transform(data).select(
-        "sample_id", F.col("prediction").cast("int").alias("cluster"), to_array("probability").alias("probability")
-    )
+    return mixture.posteriors(data, model, "v").select("sample_id", "cluster", "probability")
 
 
 def kmeans_scaled_features(spark: SparkSession, root: str) -> DataFrame:
