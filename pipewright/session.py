@@ -57,7 +57,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(base, "jobs", job, uuid.uuid4().hex)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: materialise ``df`` in the shared checkpoint folder."""
+def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
+    """Reliable checkpoint: materialise ``df`` in the shared checkpoint folder.
+
+    With ``eager=False`` the files are written right after the first action on the result,
+    so that action's own job does the computing.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return df.checkpoint(eager=eager)
