@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from pipewright.jobs import training
+from pipewright.operators import grouped_logistic
 from pipewright.operators.grouped_logistic import fit_grouped_logistic
 from pipewright.sources.samples import usable_samples
 
@@ -42,7 +43,9 @@ def groups(spark):
     return spark.createDataFrame(rows, "g string, label double, x1 double, x2 double, x3 double")
 
 
-def test_grouped_fit_matches_one_model_per_group(spark, groups):
+@pytest.mark.parametrize("bound", [grouped_logistic.BROADCAST_GROUPS, 0])
+def test_grouped_fit_matches_one_model_per_group(spark, groups, monkeypatch, bound):
+    monkeypatch.setattr(grouped_logistic, "BROADCAST_GROUPS", bound)
     got = {r["g"]: r for r in fit_grouped_logistic(groups, "g", X, reg_param=REG).collect()}
     names = sorted(r["g"] for r in groups.select("g").distinct().collect())
     assert sorted(got) == names

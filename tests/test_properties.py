@@ -148,6 +148,48 @@ def test_area_under_roc_with_ties(spark):
     assert (got["n_pos"], got["n_neg"]) == (len(pos), len(neg))
 
 
+def _pr_area(score, label):
+    """Trapezoids through (recall, precision) at every distinct score, starting at recall 0."""
+    n_pos = label.sum()
+    points = []
+    for t in sorted(set(score), reverse=True):
+        sel = score >= t
+        tp = float((label[sel] == 1).sum())
+        points.append((tp / n_pos, tp / sel.sum()))
+    points = [(0.0, points[0][1])] + points
+    return sum((r1 - r0) * (p0 + p1) / 2 for (r0, p0), (r1, p1) in zip(points, points[1:]))
+
+
+@pytest.mark.parametrize("bound", [ranking.BROADCAST_ROWS, 0])
+def test_grouped_areas_match_brute_force(spark, monkeypatch, bound):
+    monkeypatch.setattr(ranking, "BROADCAST_ROWS", bound)
+    rng = np.random.default_rng(11)
+    parts = []
+    # A hot group spanning many partitions, a small one, one with a single class and one
+    # where every score ties.
+    for g, n, levels in [("hot", 2000, 40), ("small", 150, 8), ("one class", 60, 5), ("all tied", 80, 1)]:
+        score = rng.integers(0, levels, n).astype(float)
+        label = (rng.random(n) < 0.2 + 0.6 * score / max(levels, 2)).astype(float)
+        if g == "one class":
+            label[:] = 0.0
+        parts.append((g, score, label))
+    rows = [(g, float(s), float(y)) for g, score, label in parts for s, y in zip(score, label)]
+    df = spark.createDataFrame(rows, "g string, score double, label double")
+    roc = {r["g"]: r for r in ranking.area_under_roc(df, ["g"], "score", "label", num_partitions=9).collect()}
+    pr = {r["g"]: r["value"] for r in ranking.area_under_pr(df, ["g"], "score", "label", num_partitions=9).collect()}
+    assert sorted(roc) == sorted(g for g, _, _ in parts)
+    assert sorted(pr) == sorted(g for g, _, label in parts if label.sum() > 0)
+    for g, score, label in parts:
+        pos, neg = score[label == 1], score[label == 0]
+        if len(pos) and len(neg):
+            wins = ((pos[:, None] > neg[None, :]) + 0.5 * (pos[:, None] == neg[None, :])).sum()
+            assert math.isclose(roc[g]["value"], wins / (len(pos) * len(neg)), rel_tol=1e-12), g
+        else:
+            assert roc[g]["value"] is None
+        if len(pos):
+            assert math.isclose(pr[g], _pr_area(score, label), rel_tol=1e-12), g
+
+
 def test_exact_quantiles_by_rank(spark):
     values = [5.0, 1.0, None, 3.0, float("nan"), 3.0, 9.0, 2.0, 7.0]
     df = spark.createDataFrame([(v,) for v in values], "v double")
