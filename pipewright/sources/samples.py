@@ -47,8 +47,12 @@ def reject_reason() -> Column:
 
 
 def usable_from_raw(raw: DataFrame) -> DataFrame:
-    """Usable samples from the raw table, all columns kept."""
-    return distinct_samples(raw).where(label_ok() & features_ok())
+    """Usable samples from the raw table, all columns kept.
+
+    Copies of a sample are identical, so the usability test runs before the de-duplication:
+    it reaches the Parquet scan, and rejected rows never enter the shuffle.
+    """
+    return distinct_samples(raw.where(label_ok() & features_ok()))
 
 
 def usable_samples(spark: SparkSession, root: str) -> DataFrame:
