@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.llm import byte_bpe, language, licenses, mixing, personal_data, token_files, top_k
+from pipewright.llm import byte_bpe, language, licenses, mixing, near_copies, personal_data, token_files, top_k
 from pipewright.session import work_dir
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -103,3 +103,8 @@ def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder, files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_copies.near_copies(documents(spark, data_dir))
