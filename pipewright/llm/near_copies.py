@@ -10,8 +10,10 @@ copies are compared once. Each class gets HASHES minima of hashed shingles:
 Candidates whose estimate is not far below the threshold are confirmed on the full sets.
 
 A bucket of n classes isn't compared in n^2 pairs. First every class meets the least class
-of its buckets. Then only pairs that still lie in different components meet, so no link
-that could join two components is left out.
+of its buckets, which joins most groups. Then the classes of a bucket that still lie in
+other components than a member drawn at random meet that one, a few times over. At last
+all pairs meet that share a bucket and still lie in different components, so no link that
+could join two components is left out.
 """
 
 from __future__ import annotations
@@ -31,10 +33,12 @@ from pipewright.session import cut_lineage
 #: 38 bands of 5 rows miss a pair of similarity 0.8 once in 3 million times.
 BANDS, ROWS, HASHES = 38, 5, 192
 WORDS64 = HASHES // 64
+#: Times that buckets with several components meet a random member before all their pairs do.
+TURNS = 3
 #: Candidates are confirmed if their estimate is at most this far below the threshold (six standard errors).
 MARGIN = 0.25
 
-DRAWS = np.random.default_rng(20_240_229).integers(0, 1 << 63, (2, HASHES), dtype="uint64") * 2 + 1
+FLIPS, FACTORS = np.random.default_rng(29).integers(0, 1 << 31, (2, HASHES, 1), dtype="uint32") * 2 + 1
 MIX1, MIX2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -55,34 +59,29 @@ def shingle_set(text: str) -> np.ndarray:
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
-    found = np.full(HASHES, np.iinfo("uint64").max, dtype="uint64")
-    for start in range(0, len(shingles), 2048):
-        part = shingles[start : start + 2048]
-        for i in range(HASHES):
-            found[i] = min(found[i], ((part ^ DRAWS[0, i]) * DRAWS[1, i]).min())
-    return found
+    """The least value of each hash function over a set's upper halves."""
+    halves, found = (shingles >> np.uint64(32)).astype("uint32"), []
+    for start in range(0, len(halves), 1024):
+        found.append((((halves[start : start + 1024] ^ FLIPS) * FACTORS)).min(axis=1))
+    return found[0] if len(found) == 1 else np.min(found, axis=0)
 
 
 def sketch(texts: list[str]) -> tuple[list, list, list, list]:
     """Set sizes, set digests, band keys and bit planes."""
-    sizes, digests, keys, planes = [], [], [], []
-    for text in texts:
-        shingles = shingle_set(text)
-        sizes.append(len(shingles))
-        if not len(shingles):
-            digests.append(None)
-            keys.append(None)
-            planes.append(None)
-            continue
-        least = mixed(minima(shingles))
-        bands = np.zeros(BANDS, dtype="uint64") + np.arange(BANDS, dtype="uint64")
-        for row in least[: BANDS * ROWS].reshape(BANDS, ROWS).T:
-            bands = mixed(bands * np.uint64(5) + row)
-        bits = np.stack([least & np.uint64(1), (least >> np.uint64(1)) & np.uint64(1)]).astype("uint8")
-        digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-        keys.append(bands.view("int64"))
-        planes.append(np.packbits(bits, bitorder="little").view("int64"))
-    return sizes, digests, keys, planes
+    sets = [shingle_set(text) for text in texts]
+    digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+    keys, planes = [None] * len(sets), [None] * len(sets)
+    worded = [i for i, s in enumerate(sets) if len(s)]
+    if worded:
+        least = mixed(np.stack([minima(sets[i]) for i in worded]).astype("uint64"))
+        bands = np.zeros((len(worded), BANDS), dtype="uint64") + np.arange(BANDS, dtype="uint64")
+        for row in range(ROWS):
+            bands = mixed(bands * np.uint64(5) + least[:, row : BANDS * ROWS : ROWS])
+        bits = np.concatenate([least & np.uint64(1), (least >> np.uint64(1)) & np.uint64(1)], axis=1).astype("uint8")
+        packed = np.packbits(bits, axis=1, bitorder="little").view("int64")
+        for i, key, plane in zip(worded, bands.view("int64"), packed, strict=True):
+            keys[i], planes[i] = key, plane
+    return [len(s) for s in sets], digests, keys, planes
 
 
 def estimated_similarity(a: str, b: str) -> F.Column:
@@ -127,6 +126,29 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, threshold:
     return both.select("a", "b", "sa", "sb").mapInArrow(similar, likely.select("a", "b").schema)
 
 
+def open_pairs(members: DataFrame, found: DataFrame, classes: DataFrame, turn: int | None) -> DataFrame:
+    """Pairs (a, b) that share a bucket but no component: with one member of each bucket, or all if ``turn`` is None.
+
+    Buckets of two have met before.
+    """
+    labelled = members.where("n > 2").join(found, F.col("rep") == F.col("node"), "left")
+    labelled = cut_lineage(labelled.select("key", "rep", F.coalesce("component", "rep").alias("component")))
+    draw = F.struct(F.xxhash64("rep", F.lit(turn or 0)), F.col("rep").alias("hub"), F.col("component").alias("hub_component"))
+    mixed_buckets = labelled.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min(draw).alias("drawn")
+    )
+    hubs = cut_lineage(mixed_buckets.where("low < high").select("key", "drawn.hub", "drawn.hub_component"))
+    if turn is not None:
+        apart = labelled.join(hubs, "key").where("component <> hub_component")
+        return apart.select(F.greatest("rep", "hub").alias("a"), F.least("rep", "hub").alias("b")).distinct()
+    # Each pair is taken from the first of the buckets that it shares.
+    keyed = labelled.join(hubs.select("key"), "key", "left_semi").join(classes.select("rep", "keys"), "rep")
+    one, other = (cut_lineage(keyed).alias(side) for side in "xy")
+    first_shared = F.get(F.array_intersect("x.keys", "y.keys"), F.lit(0)) == F.col("x.key")
+    met = one.join(other, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & first_shared)
+    return met.select(F.greatest("x.rep", "y.rep").alias("a"), F.least("x.rep", "y.rep").alias("b"))
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): groups of documents linked by similarity.
 
@@ -153,17 +175,11 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     links = cut_lineage(confirmed(starred, named, docs, threshold))
     found = connected_components(links)
 
-    labelled = members.where("n > 2").join(found, F.col("rep") == F.col("node"), "left")
-    labelled = labelled.select("key", "rep", "least", F.coalesce("component", "rep").alias("component"))
-    apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = cut_lineage(labelled.join(cut_lineage(apart.select("key")), "key"))
-    one, other = open_members.alias("x"), open_members.alias("y")
-    rest = one.join(other, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")))
-    met = (F.col("x.rep") == F.col("x.least")) | (F.col("y.rep") == F.col("y.least"))
-    rest = rest.where(~met).select(F.greatest("x.rep", "y.rep").alias("a"), F.least("x.rep", "y.rep").alias("b")).distinct()
-    more = cut_lineage(confirmed(rest, named, docs, threshold))
-    if not more.isEmpty():
-        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    for turn in range(TURNS + 1):
+        pairs = open_pairs(members, found, named, turn if turn < TURNS else None)
+        more = cut_lineage(confirmed(pairs, named, docs, threshold))
+        if not more.isEmpty():
+            found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     placed = classes.select("digest", "rep").join(found, F.col("rep") == F.col("node"), "left")
     placed = placed.select("digest", F.coalesce("component", "rep").alias("component"))
