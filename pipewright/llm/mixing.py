@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipewright.session import cut_lineage, work_dir
+from pipewright.llm.common import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
@@ -65,7 +65,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     source is taken in part. Documents with one key (repeated rows) are taken in order of
     their sizes. The same rows and seed give the same mix.
     """
-    sized = cut_lineage(
+    sized = stored(
         docs.select(
             "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             random_key(seed).alias("key"),
@@ -104,12 +104,8 @@ def take_mixture(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     copies = F.ceil(F.col("taken") / F.col("size"))
     most_copies = mixed.groupBy(F.col("source").alias("_source"), copies.alias("_copies")).agg(F.max("key").alias("_last_key"))
     cuts = most_copies.groupBy("_source").agg(F.collect_list(F.struct("_copies", "_last_key")).alias("_cuts"))
-    path = work_dir(docs.sparkSession, "mixture")
-    cuts.write.parquet(path)
-    # Read back, the table of sources has a known size; Spark broadcasts it if it is small.
-    cuts = docs.sparkSession.read.parquet(path)
     worded = docs.where(F.regexp_like("text", F.lit(WORD)))
-    joined = worded.withColumn("_key", random_key(seed)).join(cuts, F.col("source").eqNullSafe(F.col("_source")))
+    joined = worded.withColumn("_key", random_key(seed)).join(stored(cuts), F.col("source").eqNullSafe(F.col("_source")))
     # Later keys have fewer copies: the count is the largest one whose last key isn't passed.
     reached = F.filter("_cuts", lambda c: c["_last_key"] >= F.col("_key"))
     times = F.coalesce(F.array_max(F.transform(reached, lambda c: c["_copies"])), F.lit(0))

@@ -10,10 +10,10 @@ copies are compared once. Each class gets HASHES minima of hashed shingles:
 Candidates whose estimate is not far below the threshold are confirmed on the full sets.
 
 A bucket of n classes isn't compared in n^2 pairs. First every class meets the least class
-of its buckets, which joins most groups. Then the classes of a bucket that still lie in
-other components than a member drawn at random meet that one, a few times over. At last
-all pairs meet that share a bucket and still lie in different components, so no link that
-could join two components is left out.
+of its buckets, which joins most groups. Where a bucket still has several components, one
+of them is drawn as its family, and the bucket's other classes are strays of it. Strays
+then meet the whole family and each other, in tiles of bounded size, so no link that could
+join two components is left out.
 """
 
 from __future__ import annotations
@@ -26,15 +26,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewright.llm.common import map_values
+from pipewright.llm.common import map_values, stored
 from pipewright.llm.components import connected_components
-from pipewright.session import cut_lineage
 
 #: 38 bands of 5 rows miss a pair of similarity 0.8 once in 3 million times.
 BANDS, ROWS, HASHES = 38, 5, 192
 WORDS64 = HASHES // 64
-#: Times that buckets with several components meet a random member before all their pairs do.
-TURNS = 3
+#: Shingles on one side of a tile, about.
+TILE = 1 << 21
 #: Candidates are confirmed if their estimate is at most this far below the threshold (six standard errors).
 MARGIN = 0.25
 
@@ -97,7 +96,7 @@ def estimated_similarity(a: str, b: str) -> F.Column:
     return 1 - differing / HASHES / (1 - 0.25)
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets have at least the similarity ``threshold``."""
     planes = classes.select("rep", "planes")
     likely = (
@@ -106,10 +105,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, threshold:
         .where(estimated_similarity("pa", "pb") >= threshold - MARGIN)
         .select("a", "b")
     )
-    likely = cut_lineage(likely)
-    wanted = likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id"))).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = cut_lineage(map_values(texts, "text", "shingles binary", lambda: lambda ts: ([shingle_set(t).tobytes() for t in ts],)))
+    likely = stored(likely)
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,27 +122,61 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, threshold:
     return both.select("a", "b", "sa", "sb").mapInArrow(similar, likely.select("a", "b").schema)
 
 
-def open_pairs(members: DataFrame, found: DataFrame, classes: DataFrame, turn: int | None) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no component: with one member of each bucket, or all if ``turn`` is None.
-
-    Buckets of two have met before.
-    """
+def stray_links(strays: pa.Table, family: pa.Table, threshold: float) -> list[tuple[int, int]]:
+    """A link from each stray to each other component in which it has one."""
+    reps, components = family["rep"].to_numpy(), family["component"].to_numpy()
+    planes = np.array(family["planes"].to_pylist(), dtype="int64").reshape(-1, 2, WORDS64)
+    sets = [np.frombuffer(s.as_buffer(), "uint64") for s in family["shingles"]]
+    sizes, found = np.array([len(s) for s in sets]), []
+    for rep, component, plane, shingles in zip(*(strays[c] for c in ("rep", "component", "planes", "shingles")), strict=True):
+        own, rep = np.frombuffer(shingles.as_buffer(), "uint64"), rep.as_py()
+        apart = np.bitwise_or.reduce(planes ^ np.array(plane.as_py()).reshape(2, WORDS64), axis=1)
+        differing = np.bitwise_count(apart.view("uint64")).sum(axis=1)
+        likely = (1 - differing / HASHES / 0.75 >= threshold - MARGIN) & (components != component.as_py())
+        likely &= np.minimum(sizes, len(own)) >= threshold * np.maximum(sizes, len(own)) - 1
+        if not (chosen := np.flatnonzero(likely)).size:
+            continue
+        together = np.concatenate([sets[i] for i in chosen])
+        hits = own[np.minimum(np.searchsorted(own, together), len(own) - 1)] == together
+        shared = np.add.reduceat(hits.astype("int64"), np.append(0, np.cumsum(sizes[chosen])[:-1]))
+        linked = chosen[100 * shared >= round(100 * threshold) * (len(own) + sizes[chosen] - shared)]
+        _, first = np.unique(components[linked], return_index=True)
+        found += [(rep, other) for other in reps[linked[first]].tolist()]
+    return found
+
+
+def links_of_strays(members: DataFrame, found: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between the components that still share a bucket; buckets of two have met before."""
     labelled = members.where("n > 2").join(found, F.col("rep") == F.col("node"), "left")
-    labelled = cut_lineage(labelled.select("key", "rep", F.coalesce("component", "rep").alias("component")))
-    draw = F.struct(F.xxhash64("rep", F.lit(turn or 0)), F.col("rep").alias("hub"), F.col("component").alias("hub_component"))
-    mixed_buckets = labelled.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min(draw).alias("drawn")
-    )
-    hubs = cut_lineage(mixed_buckets.where("low < high").select("key", "drawn.hub", "drawn.hub_component"))
-    if turn is not None:
-        apart = labelled.join(hubs, "key").where("component <> hub_component")
-        return apart.select(F.greatest("rep", "hub").alias("a"), F.least("rep", "hub").alias("b")).distinct()
-    # Each pair is taken from the first of the buckets that it shares.
-    keyed = labelled.join(hubs.select("key"), "key", "left_semi").join(classes.select("rep", "keys"), "rep")
-    one, other = (cut_lineage(keyed).alias(side) for side in "xy")
-    first_shared = F.get(F.array_intersect("x.keys", "y.keys"), F.lit(0)) == F.col("x.key")
-    met = one.join(other, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & first_shared)
-    return met.select(F.greatest("x.rep", "y.rep").alias("a"), F.least("x.rep", "y.rep").alias("b"))
+    labelled = stored(labelled.select("key", "rep", F.coalesce("component", "rep").alias("component")))
+    drawn = F.min(F.struct(F.xxhash64("rep"), F.col("component").alias("family")))
+    several = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), drawn.alias("drawn"))
+    families = stored(several.where("low < high").select("key", "drawn.family"))
+    strays = labelled.join(families, "key").where("component <> family").select("family", "rep", "component").distinct()
+    strays = stored(strays.join(classes.select("rep", "n_shingles"), "rep"))
+    kin = labelled.select(F.col("component").alias("family"), "rep", "component").distinct()
+    kin = kin.join(strays.select("family").distinct(), "family", "left_semi").join(classes.select("rep", "n_shingles"), "rep")
+    everyone = stored(kin.unionByName(strays))
+
+    def tiles(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("family").agg((F.floor(F.sum("n_shingles") / TILE) + 1).alias(name))
+
+    sizes = stored(tiles(strays, "stray_tiles").join(tiles(everyone, "tiles"), "family"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.join(sizes, "family").withColumn(f"{own}_no", F.pmod(F.xxhash64("rep"), F.col(own)))
+        placed = placed.withColumn(f"{other}_no", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        data = classes.select("rep", "planes").join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+        names = ("family", "stray_tiles_no", "tiles_no", "rep", "component", "planes", "shingles")
+        return placed.join(data, "rep").select(*names).toDF(*names)  # columns of its own, unlike the other side's
+
+    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
+        links = stray_links(left, right, threshold) if len(left) and len(right) else []
+        return pa.table({n: pa.array([link[i] for link in links], pa.int64()) for i, n in enumerate("ab")})
+
+    keys = ("family", "stray_tiles_no", "tiles_no")
+    left, right = tiled(strays, "stray_tiles", "tiles").groupBy(*keys), tiled(everyone, "tiles", "stray_tiles").groupBy(*keys)
+    return left.cogroup(right).applyInArrow(meet, "a long, b long")
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -158,35 +188,39 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     empty sets and no links. Rows that share a doc_id count as one document. A row without
     a doc_id takes the component of its copies; if none has an id, that is null and it is kept.
     """
-    sketched = cut_lineage(
+    sketched = stored(
         map_values(docs, "text", "n_shingles long, digest binary, keys array<long>, planes array<long>", lambda: sketch)
     )
     worded = sketched.where(F.col("digest").isNotNull())
-    classes = cut_lineage(
-        worded.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys"), F.first("planes").alias("planes"))
+    classes = stored(
+        worded.groupBy("digest").agg(
+            F.min("doc_id").alias("rep"), *(F.first(c).alias(c) for c in ("n_shingles", "keys", "planes"))
+        )
     )
     named = classes.where(F.col("rep").isNotNull())
     banded = named.select("rep", F.explode("keys").alias("key"))
     shared = banded.groupBy("key").agg(F.min("rep").alias("least"), F.count("*").alias("n")).where("n > 1")
-    # Stored first: a join with a stored table can be split where a key has many classes.
-    members = cut_lineage(banded.join(cut_lineage(shared), "key"))
+    # A join with a stored table can be split where a key has many classes.
+    members = stored(banded.join(stored(shared), "key"))
+
+    wanted = members.select(F.col("rep").alias("doc_id")).distinct()
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    sets = stored(map_values(texts, "text", "shingles binary", lambda: lambda ts: ([shingle_set(t).tobytes() for t in ts],)))
 
     starred = members.where("rep <> least").select(F.col("rep").alias("a"), F.col("least").alias("b")).distinct()
-    links = cut_lineage(confirmed(starred, named, docs, threshold))
+    links = stored(confirmed(starred, named, sets, threshold))
     found = connected_components(links)
 
-    for turn in range(TURNS + 1):
-        pairs = open_pairs(members, found, named, turn if turn < TURNS else None)
-        more = cut_lineage(confirmed(pairs, named, docs, threshold))
-        if not more.isEmpty():
-            found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    more = stored(links_of_strays(members, found, named, sets, threshold))
+    if not more.isEmpty():
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     placed = classes.select("digest", "rep").join(found, F.col("rep") == F.col("node"), "left")
     placed = placed.select("digest", F.coalesce("component", "rep").alias("component"))
     component = F.coalesce("component", F.when(F.col("digest").isNull(), F.col("doc_id")))
     return (
         sketched.select("doc_id", "n_shingles", "digest")
-        .join(cut_lineage(placed), "digest", "left")
+        .join(stored(placed), "digest", "left")
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
     )
