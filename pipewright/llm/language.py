@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipewright.llm.byte_bpe import load_ranks
-from pipewright.llm.common import map_values
+from pipewright.llm.common import map_values, slices
 
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 TO_WORDS = bytes.maketrans(NOT_LETTERS, b" " * len(NOT_LETTERS))
+UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 LONGEST_PIECE, LONGEST_WORD = 6, 40
 #: Word scores that a Python worker remembers; beyond it the memory is emptied and filled anew.
@@ -187,7 +188,7 @@ def predictor(model: Model, ranks_path: str) -> Callable[[list[str]], tuple[list
     def predict(texts: list[str]) -> tuple[list[str], list[float]]:
         nonlocal scores
         if not model.languages:
-            return ["und"] * len(texts), [0.0] * len(texts)
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         if len(known) > REMEMBERED_WORDS:
             known.clear()
             scores = scores[:0]
@@ -198,7 +199,7 @@ def predictor(model: Model, ranks_path: str) -> Callable[[list[str]], tuple[list
         predicted, shares = [], []
         for text, found in zip(texts, words, strict=True):
             if not LETTER.search(text):
-                predicted.append("und")
+                predicted.append(UNKNOWN)
                 shares.append(0.0)
                 continue
             total = scores[np.fromiter(map(known.__getitem__, found), "int64", len(found))].sum(axis=0)
@@ -217,3 +218,17 @@ def identify_languages(docs: DataFrame, model: Model, ranks_path: str) -> DataFr
     that comes first by name is taken.
     """
     return map_values(docs, "text", "lang_pred string, score double", lambda: predictor(model, ranks_path))
+
+
+def keep_identified(docs: DataFrame, model: Model, ranks_path: str) -> DataFrame:
+    """``docs`` without texts in no language (null, or without a letter); a missing ``lang`` becomes the predicted one."""
+
+    @F.pandas_udf("string")
+    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        predict = predictor(model, ranks_path)
+        for texts in batches:
+            values = texts.fillna("").tolist()
+            yield pd.Series([lang for a, b in slices(values) for lang in predict(values[a:b])[0]], dtype="object")
+
+    found = docs.withColumn("_predicted", predicted("text")).where(F.col("_predicted") != UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "_predicted")).select(*docs.columns)

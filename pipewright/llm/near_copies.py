@@ -224,3 +224,13 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
     )
+
+
+def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one document of each group of near copies; of rows that share a doc_id one stays.
+
+    Rows without a doc_id all stay: nothing tells them from their copies.
+    """
+    kept = near_copies(docs.where(F.col("doc_id").isNotNull()), threshold).where("kept").select("doc_id").distinct()
+    named = docs.join(stored(kept), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)

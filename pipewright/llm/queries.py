@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.llm import byte_bpe, language, licenses, mixing, near_copies, personal_data, token_files, top_k
+from pipewright.llm import byte_bpe, language, licenses, mixing, near_copies, personal_data, similar_vectors, token_files, top_k
 from pipewright.session import work_dir
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -108,3 +108,8 @@ def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_copies.near_copies(documents(spark, data_dir))
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.9."""
+    return similar_vectors.similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
