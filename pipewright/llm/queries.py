@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.llm import byte_bpe, language, licenses, mixing, near_copies, personal_data, similar_vectors, token_files, top_k
+from pipewright.llm import byte_bpe, language, licenses, mixing, near_copies, personal_data, repeated_text, similar_vectors, token_files, top_k
 from pipewright.session import work_dir
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -113,3 +113,9 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of at least 0.9."""
     return similar_vectors.similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that start earlier in the corpus."""
+    left = repeated_text.remove_repeated_text(documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
