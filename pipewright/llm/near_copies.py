@@ -33,7 +33,7 @@ from pipewright.llm.components import connected_components
 BANDS, ROWS, HASHES = 38, 5, 192
 WORDS64 = HASHES // 64
 #: Shingles on one side of a tile, about.
-TILE = 1 << 21
+TILE = 1 << 18
 #: Candidates are confirmed if their estimate is at most this far below the threshold (six standard errors).
 MARGIN = 0.25
 
