@@ -20,12 +20,14 @@ same file with the same content.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +40,8 @@ MAGIC = b"TOKBITS1"
 TRAILER = struct.Struct("<8sIIQQQ")
 BLOCK = 1 << 16
 NO_ID = -(1 << 63)
-#: Encoded chunks that a Python worker remembers; beyond it the memory is emptied and filled anew.
-REMEMBERED_CHUNKS = 800_000
+#: Chunks, and words, that a Python worker remembers; beyond it the memory is emptied and filled anew.
+REMEMBERED = 1_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -120,27 +122,43 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-#: Ids of the chunks seen by this Python worker, as little-endian unsigned 32-bit integers.
-remembered: dict[str, dict[str, bytes]] = {}
+#: Chunks of characters that composing leaves alone and that lower-case one by one.
+PLAIN = re.compile(r"[!-~\u00A1-\u024F]+")
+#: The words of a lower-cased chunk, as the tokenizer's file splits them.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+
+#: Ids of the chunks and words seen by this Python worker, as little-endian unsigned 32-bit integers.
+remembered: dict[str, tuple[dict[str, bytes], dict[str, bytes]]] = {}
 
 
 def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """Ids of texts under a tokenizer whose words never reach over white space.
+    """Ids of texts under a tokenizer that lower-cases them and splits them into `WORDS`.
 
-    Each distinct run of characters between spaces, tabs and line ends is encoded once.
+    Texts are cut at spaces, tabs and line ends, which no word contains. Each distinct chunk
+    is taken apart once, and each distinct word is encoded once; chunks with other than
+    plain characters are encoded as they are.
     """
-    tokenizer, known = load_tokenizer(path), remembered.setdefault(path, {})
+    tokenizer, (chunks_known, words_known) = load_tokenizer(path), remembered.setdefault(path, ({}, {}))
 
-    def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > REMEMBERED_CHUNKS:
-            known.clear()
-        chunks = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
-        new = list(set().union(*chunks).difference(known))
+    def learn(known: dict[str, bytes], new: Iterable[str]) -> None:
+        new = list(new)
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
-            for chunk, encoding in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[chunk] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, c)) for c in chunks]
+            for text, encoding in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                known[text] = np.array(encoding.ids, "<u4").tobytes()
+
+    def encode(texts: list[str]) -> list[bytes]:
+        for known in (chunks_known, words_known):
+            if len(known) > REMEMBERED:
+                known.clear()
+        chunks = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
+        new = set().union(*chunks).difference(chunks_known)
+        plain = {chunk: WORDS.findall(chunk.lower()) for chunk in new if PLAIN.fullmatch(chunk)}
+        learn(words_known, set().union(*plain.values()).difference(words_known))
+        for chunk, words in plain.items():
+            chunks_known[chunk] = b"".join(map(words_known.__getitem__, words))
+        learn(chunks_known, new.difference(plain))
+        return [b"".join(map(chunks_known.__getitem__, c)) for c in chunks]
 
     return encode
 

@@ -11,7 +11,7 @@ import pytest
 
 from pipewright.llm import token_files
 
-TEXTS = ["It's the CAT's  hat, isn't it?", "H̱éllo <|endoftext|> a b", "Σίσυφος ΣΑΣ\r\nnew\x1cline 12 345", "日本語 テキスト"]
+TEXTS = ["It's the CAT's  hat, isn't it?", "H̱éllo <|endoftext|> a b", "Σίσυφος ΣΑΣ\r\nnew\x1cline 12 345", "日本語 テキスト", "İstanbul ÀB'S !'s Ǆ ªº½² x\xa0y\xad \x85 don't... 'Re'"]
 
 
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
