@@ -27,13 +27,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Words whose ids a Python worker remembers; beyond it the memory is emptied and filled anew.
 REMEMBERED_WORDS = 800_000
 #: Words in one recursive query, which keeps the rows of all its steps in memory.
-WORDS_PER_QUERY = 40_000
+WORDS_PER_QUERY = 20_000
 #: Words of more bytes are contracted at many places in one step.
 LONG_WORD = 100
 #: Steps of one recursive query; words that need more go on in another one.
 STEPS = 24
 #: Ids decoded by one aggregation, at least one text's.
-IDS_PER_QUERY = 500_000
+IDS_PER_QUERY = 300_000
 
 #: The rank of a pair is the id of the token that it makes.
 CONTRACT_SQL = """

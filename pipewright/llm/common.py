@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from pipewright.session import work_dir
 
 #: A slice of rows handed to a function ends once its values reach this many characters or bytes.
-SLICE_SIZE = 4_000_000
+SLICE_SIZE = 2_000_000
 
 
 def slices(values: list) -> Iterator[tuple[int, int]]:

@@ -32,7 +32,7 @@ UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 LONGEST_PIECE, LONGEST_WORD = 6, 40
 #: Word scores that a Python worker remembers; beyond it the memory is emptied and filled anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 #: Added to each piece's expected count, so that no word is impossible in a language.
 SMOOTHING = 0.1
 
@@ -64,7 +64,8 @@ def load_pieces(path: str) -> Pieces:
         for end in range(1, len(token) + 1):
             tree.setdefault(token[:end], len(tree))
     dead = len(tree)
-    step, piece = np.full((dead + 1, 256), dead, dtype="int32"), np.full(dead + 1, -1, dtype="int32")
+    kind = "uint16" if dead < 1 << 16 else "int32"
+    step, piece = np.full((dead + 1, 256), dead, dtype=kind), np.full(dead + 1, -1, dtype="int32")
     for prefix, state in tree.items():
         if prefix:
             step[tree[prefix[:-1]], prefix[-1]] = state
