@@ -118,8 +118,8 @@ def top_items(model: ALSModel, k: int) -> DataFrame:
     which is bounded by the number of items, so no tied item is left out arbitrarily.
     """
     recs = model.recommendForAllUsers(k + 1).persist()
-    kth = F.element_at(F.array_sort(F.transform("recommendations", lambda r: -r["rating"])), k)
-    spare = F.element_at(F.array_sort(F.transform("recommendations", lambda r: -r["rating"])), k + 1)
+    kth = F.try_element_at(F.array_sort(F.transform("recommendations", lambda r: -r["rating"])), F.lit(k))
+    spare = F.try_element_at(F.array_sort(F.transform("recommendations", lambda r: -r["rating"])), F.lit(k + 1))
     tied = F.coalesce(kth == spare, F.lit(False))
     clean = recs.where(~tied)
     ambiguous = recs.where(tied).select("user_id")

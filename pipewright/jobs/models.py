@@ -238,8 +238,10 @@ def isotonic_fit(spark: SparkSession, root: str) -> DataFrame:
     rows = usable_samples(spark, root).where(
         F.col("target").isNotNull() & F.col("data_1").between(-5.0, 5.0)
     ).select((F.round("data_1", 1) + F.lit(0.0)).alias("x"), "target")
-    model = IsotonicRegression(featuresCol="x", labelCol="target", isotonic=True).fit(rows)
-    points = rows.groupBy("x").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+    # The fit over rows equals the fit over each x's mean weighted by its rows, whose number is bounded.
+    points = rows.groupBy("x").agg(F.count(F.lit(1)).cast("long").alias("n_rows"), F.avg("target").alias("target"))
+    points = points.withColumn("weight", F.col("n_rows").cast("double"))
+    model = IsotonicRegression(featuresCol="x", labelCol="target", weightCol="weight", isotonic=True).fit(points)
     return model.transform(points).select("x", "n_rows", F.col("prediction").alias("fitted"))
 
 
@@ -263,9 +265,16 @@ def kmeans_separated_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bisecting_kmeans_separated_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Bisecting k-means on the same far-apart groups."""
+    """Bisecting k-means on the same far-apart groups.
+
+    The largest leaf is split first, so rows weigh one over their level's size: levels then
+    weigh the same, and none is cut in two while others share a leaf.
+    """
     data, k = _separated_groups(spark, root)
-    return _cluster_per_level(data, BisectingKMeans(k=k, minDivisibleClusterSize=1.0, seed=SEED).fit(data))
+    sizes = data.groupBy("grp").agg((F.lit(1.0) / F.count("*")).alias("level_weight"))
+    weighted = data.join(sizes, "grp")
+    fitted = BisectingKMeans(k=k, minDivisibleClusterSize=1e-9, weightCol="level_weight", seed=SEED).fit(weighted)
+    return _cluster_per_level(data, fitted)
 
 
 def gaussian_mixture_separated_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -120,7 +120,7 @@ def fit_grouped_logistic(
                 aggs = [F.sum(r * F.col(f"_z{j}")).alias(f"_g{j}") for j in range(k)]
                 aggs += [F.sum(w * F.col(f"_z{a}") * F.col(f"_z{b}")).alias(f"_h{a}_{b}") for a, b in _pairs(k)]
                 sums = step.groupBy(key).agg(*aggs)
-                stepped = cut_lineage(state.join(sums, key).mapInPandas(_newton_step(key, k, reg_param), state_schema), eager=False)
+                stepped = cut_lineage(state.join(sums, key).mapInPandas(_newton_step(key, k, reg_param), state_schema))
                 largest = stepped.agg(F.max("_delta")).first()[0]
                 state = stepped.drop("_delta")
                 if largest is None or largest < tol:

@@ -71,11 +71,6 @@ def test_kmeans_recovers_separated_groups(spark, sf001, usable):
     check_one_cluster_per_level(models.kmeans_separated_groups(spark, sf001).collect(), usable)
 
 
-@pytest.mark.xfail(
-    strict=True,
-    reason="bisecting k-means splits the largest leaves first: with level shares near 50/25/23/1 % the largest "
-    "level is cut in two while the two last levels share a leaf, so k = number of levels cannot separate them",
-)
 def test_bisecting_kmeans_recovers_separated_groups(spark, sf001, usable):
     check_one_cluster_per_level(models.bisecting_kmeans_separated_groups(spark, sf001).collect(), usable)
 
