@@ -231,5 +231,6 @@ def keep_identified(docs: DataFrame, model: Model, ranks_path: str) -> DataFrame
             values = texts.fillna("").tolist()
             yield pd.Series([lang for a, b in slices(values) for lang in predict(values[a:b])[0]], dtype="object")
 
-    found = docs.withColumn("_predicted", predicted("text")).where(F.col("_predicted") != UNKNOWN)
+    # Spark evaluates a deterministic function once for the filter and again for the column.
+    found = docs.withColumn("_predicted", predicted.asNondeterministic()("text")).where(F.col("_predicted") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "_predicted")).select(*docs.columns)
