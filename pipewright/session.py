@@ -32,6 +32,11 @@ def build_session(master: str = "local[*]", app_name: str = "pipewright", shuffl
     return spark
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, the same for every session; else this session's own."""
+    return spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
