@@ -2,43 +2,34 @@
 
 Two Parquet tables under ``table_dir``, both partitioned by a hash bucket of ``doc_id``:
 
-* ``log``     - every label row applied so far, one per ``label_id``;
+* ``log``     - every label row applied so far; only ever appended to;
 * ``current`` - one row per document: latest label, its time, label counts.
 
-Each micro-batch rewrites only the buckets it touches (dynamic partition overwrite): the
-batch is merged with those buckets' log rows, de-duplicated by ``label_id``, and their
-current rows are recomputed. Applying a batch twice, or batches in any order, gives the same
-tables, so the stream's at-least-once delivery still yields exactly one current row per
-document.
+Each micro-batch is appended to the log; then the current rows of the buckets it touches are
+recomputed from their log rows, which count once per ``label_id``. Applying a batch twice,
+or batches in any order, gives the same current table, so the stream's at-least-once
+delivery, or a batch repeated after a stop, still yields exactly one current row per document.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pipewright.operators.labels import current_labels
-from pipewright.session import cut_lineage
 from pipewright.sources.tables import DOC_LABELS
 
 BUCKETS = 64
+CURRENT_SCHEMA = "doc_id bigint, label double, labelled_at timestamp, n_labels bigint, n_positive bigint, bucket int"
 
 
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int")
 
 
-def _read_buckets(spark: SparkSession, path: str, schema, touched: list[int]) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(touched))
-    except AnalysisException:
-        return None
-
-
 def upsert_labels(spark: SparkSession, batch: DataFrame, docs: DataFrame, table_dir: str, buckets: int = BUCKETS) -> int:
     """Merge one batch of label rows into the tables; returns the number of touched buckets."""
     rows = (
@@ -49,25 +40,19 @@ def upsert_labels(spark: SparkSession, batch: DataFrame, docs: DataFrame, table_
     )
     # At most ``buckets`` values.
     touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-    if not touched:
-        return 0
     log_path = os.path.join(table_dir, "log")
-    current_path = os.path.join(table_dir, "current")
-    log_schema = rows.schema
-    old = _read_buckets(spark, log_path, log_schema, touched)
-    merged = rows if old is None else old.unionByName(rows)
-    # Materialised before the buckets it was read from are overwritten.
-    log = cut_lineage(merged.dropDuplicates(["label_id"]))
+    rows.write.mode("append").partitionBy("bucket").parquet(log_path)
+    log = spark.read.schema(rows.schema).parquet(log_path).where(F.col("bucket").isin(touched))
     current = current_labels(log.drop("bucket")).withColumn("bucket", _bucket(buckets))
-    writer = {"partitionOverwriteMode": "dynamic"}
-    log.write.mode("overwrite").options(**writer).partitionBy("bucket").parquet(log_path)
-    current.write.mode("overwrite").options(**writer).partitionBy("bucket").parquet(current_path)
+    current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+        os.path.join(table_dir, "current")
+    )
     return len(touched)
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-label table: (doc_id, label, labelled_at, n_labels, n_positive)."""
-    return spark.read.parquet(os.path.join(table_dir, "current")).drop("bucket")
+    return spark.read.schema(CURRENT_SCHEMA).parquet(os.path.join(table_dir, "current")).drop("bucket")
 
 
 def start_label_stream(
