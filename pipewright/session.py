@@ -72,3 +72,15 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """``table``, written once to the session's shared checkpoint folder and read back.
+
+    The copy outlives lost executors, has no lineage or inherited constraints for later
+    plans to carry, and a known size, by which Spark chooses between kinds of joins. Unlike
+    a fresh aggregate, it lets adaptive execution split a join's skewed keys.
+    """
+    path = work_dir(table.sparkSession, "tables")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
