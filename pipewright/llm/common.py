@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from pipewright.session import work_dir
-
 #: A slice of rows handed to a function ends once its values reach this many characters or bytes.
 SLICE_SIZE = 2_000_000
 
@@ -50,14 +48,3 @@ def map_values(
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), *columns], names=names)
 
     return kept.mapInArrow(run, StructType([kept.schema["doc_id"], *added.fields]))
-
-
-def stored(table: DataFrame) -> DataFrame:
-    """``table``, written once to the session's shared checkpoint folder and read back.
-
-    The copy outlives lost executors, has no lineage or inherited constraints for later
-    plans to carry, and a known size, by which Spark chooses between kinds of joins.
-    """
-    path = work_dir(table.sparkSession, "tables")
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
