@@ -1,6 +1,6 @@
 """Near copies among documents by b-bit MinHash, confirmed on full shingle sets.
 
-A document is its set of distinct 2-word shingles. Documents with one set form a class, so
+A document is its set of distinct shingles, runs of five words by default. Documents with one set form a class, so
 copies are compared once. Each class gets HASHES minima of hashed shingles:
 
 * runs of ROWS whole minima are the keys of bands; classes that share a key are candidates;
@@ -19,6 +19,7 @@ join two components is left out.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingle_set(text: str) -> np.ndarray:
-    """Sorted hashes of the distinct 2-word shingles; a single word is a shingle of its own."""
+def shingle_set(text: str, width: int) -> np.ndarray:
+    """Sorted hashes of the distinct shingles of ``width`` words; a shorter text is a single shingle."""
     words = text.encode().lower().split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "uint64", len(words))
-    if len(words) > 1:
-        hashes = hashes[:-1] * np.uint64(3) + mixed(hashes[1:])
-    return np.unique(mixed(hashes))
+    count = max(len(words) - width, 0) + 1
+    joined = hashes[:count]
+    for at in range(1, min(width, len(words))):
+        joined = joined * np.uint64(3) + mixed(hashes[at : at + count])
+    return np.unique(mixed(joined))
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -66,9 +69,9 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return found[0] if len(found) == 1 else np.min(found, axis=0)
 
 
-def sketch(texts: list[str]) -> tuple[list, list, list, list]:
+def sketch(texts: list[str], width: int) -> tuple[list, list, list, list]:
     """Set sizes, set digests, band keys and bit planes."""
-    sets = [shingle_set(text) for text in texts]
+    sets = [shingle_set(text, width) for text in texts]
     digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
     keys, planes = [None] * len(sets), [None] * len(sets)
     worded = [i for i, s in enumerate(sets) if len(s)]
@@ -180,17 +183,18 @@ def links_of_strays(members: DataFrame, found: DataFrame, classes: DataFrame, se
     return left.cogroup(right).applyInArrow(meet, "a long, b long")
 
 
-def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): groups of documents linked by similarity.
 
-    Two documents are linked if the Jaccard similarity of their sets reaches ``threshold``;
+    Two documents are linked if the Jaccard similarity of their sets of ``width``-word
+    shingles reaches ``threshold``;
     ``component_id`` is the least doc_id reachable by links, the document's own included,
     and ``kept`` marks the document that has it. Null texts and texts without words have
     empty sets and no links. Rows that share a doc_id count as one document. A row without
     a doc_id takes the component of its copies; if none has an id, that is null and it is kept.
     """
     sketched = stored(
-        map_values(docs, "text", "n_shingles long, digest binary, keys array<long>, planes array<long>", lambda: sketch)
+        map_values(docs, "text", "n_shingles long, digest binary, keys array<long>, planes array<long>", lambda: partial(sketch, width=width))
     )
     worded = sketched.where(F.col("digest").isNotNull())
     classes = stored(
@@ -206,7 +210,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = stored(map_values(texts, "text", "shingles binary", lambda: lambda ts: ([shingle_set(t).tobytes() for t in ts],)))
+    sets = stored(map_values(texts, "text", "shingles binary", lambda: lambda ts: ([shingle_set(t, width).tobytes() for t in ts],)))
 
     starred = members.where("rep <> least").select(F.col("rep").alias("a"), F.col("least").alias("b")).distinct()
     links = stored(confirmed(starred, named, sets, threshold))
@@ -227,11 +231,11 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """``docs`` with one document of each group of near copies; of rows that share a doc_id one stays.
 
     Rows without a doc_id all stay: nothing tells them from their copies.
     """
-    kept = near_copies(docs.where(F.col("doc_id").isNotNull()), threshold).where("kept").select("doc_id").distinct()
+    kept = near_copies(docs.where(F.col("doc_id").isNotNull()), threshold, width).where("kept").select("doc_id").distinct()
     named = docs.join(stored(kept), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)

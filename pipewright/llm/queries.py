@@ -107,7 +107,7 @@ def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
-    return near_copies.near_copies(documents(spark, data_dir))
+    return near_copies.near_copies(documents(spark, data_dir), width=2)
 
 
 def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:

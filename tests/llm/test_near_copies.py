@@ -6,8 +6,10 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
 from pipewright.llm.components import connected_components
-from pipewright.llm.near_copies import near_copies
+from pipewright.llm.near_copies import keep_one_of_each, near_copies
 
 
 def groups(nodes, links) -> dict:
@@ -33,12 +35,13 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def shingles(text: str | None) -> frozenset:
+def shingles(text: str | None, width: int) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
-    return frozenset(zip(words, words[1:], strict=False)) if len(words) > 1 else frozenset(map(tuple, [words] if words else []))
+    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width, 0) + 1) if words)
 
 
-def test_all_pairs(make_docs, no_docs):
+@pytest.mark.parametrize("width", [2, 5])
+def test_all_pairs(make_docs, no_docs, width):
     draw = random.Random(7)
     vocabulary = [f"W{i}é" for i in range(500)]
     texts = ["", "One", "one", "one two", "One\x0bTwo"]
@@ -50,13 +53,13 @@ def test_all_pairs(make_docs, no_docs):
                 copy[draw.randrange(len(copy))] = draw.choice(vocabulary)
             texts.append(draw.choice([" ", "  \n"]).join(copy))
     docs = make_docs(texts)
-    sets = {r["doc_id"]: shingles(r["text"]) for r in docs.where("doc_id is not null").collect()}
+    sets = {r["doc_id"]: shingles(r["text"], width) for r in docs.where("doc_id is not null").collect()}
     linked = [
         (a, b) for a, b in combinations(sets, 2)
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
     ]
     expected = groups(sets, linked)
-    rows = near_copies(docs).collect()
+    rows = near_copies(docs, width=width).collect()
     assert len(rows) == docs.count()
     for r in rows:
         if r.doc_id is None:
@@ -66,3 +69,11 @@ def test_all_pairs(make_docs, no_docs):
                 len(sets[r.doc_id]), expected[r.doc_id], expected[r.doc_id] == r.doc_id,
             )
     assert near_copies(no_docs).count() == 0
+
+
+def test_scattered_edits_are_no_near_copy(make_docs):
+    words = [f"w{i}" for i in range(100)]
+    edited = [f"new{i}" if i in (15, 35, 55, 75) else w for i, w in enumerate(words)]
+    docs = make_docs([" ".join(words), " ".join(edited), " ".join([*words[:-1], "end"])])
+    kept = {r.doc_id for r in keep_one_of_each(docs).collect()}
+    assert {0, 1} <= kept and 2 not in kept
