@@ -222,15 +222,20 @@ def identify_languages(docs: DataFrame, model: Model, ranks_path: str) -> DataFr
 
 
 def keep_identified(docs: DataFrame, model: Model, ranks_path: str) -> DataFrame:
-    """``docs`` without texts in no language (null, or without a letter); a missing ``lang`` becomes the predicted one."""
+    """``docs`` without texts in no language (null, or without a letter); a missing ``lang`` becomes the predicted one.
 
-    @F.pandas_udf("string")
-    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    It stays null if the model knows no language.
+    """
+
+    @F.pandas_udf("lettered boolean, lang string")
+    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         predict = predictor(model, ranks_path)
         for texts in batches:
             values = texts.fillna("").tolist()
-            yield pd.Series([lang for a, b in slices(values) for lang in predict(values[a:b])[0]], dtype="object")
+            langs = [lang for a, b in slices(values) for lang in predict(values[a:b])[0]]
+            lettered = [LETTER.search(text) is not None for text in values]
+            yield pd.DataFrame({"lettered": lettered, "lang": langs if model.languages else [None] * len(langs)})
 
     # Spark evaluates a deterministic function once for the filter and again for the column.
-    found = docs.withColumn("_predicted", predicted.asNondeterministic()("text")).where(F.col("_predicted") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_predicted")).select(*docs.columns)
+    found = docs.withColumn("_predicted", predicted.asNondeterministic()("text")).where("_predicted.lettered")
+    return found.withColumn("lang", F.coalesce("lang", "_predicted.lang")).select(*docs.columns)

@@ -53,3 +53,10 @@ def test_odd_rows(make_docs, no_docs, tokenizers):
     assert all(0 <= r.score <= 1 for r in rows.values())
     untaught = language.fit_languages(no_docs, ranks(tokenizers))
     assert {r.lang_pred for r in language.identify_languages(docs, untaught, ranks(tokenizers)).collect()} == {"und"}
+
+
+def test_unlabelled_table_keeps_its_texts(make_docs, tokenizers):
+    docs = make_docs([("the cat and the dog", None, "s"), ("12 34", None, "s"), (None, "en", "s")]).where("doc_id < 3")
+    model = language.fit_languages(docs, ranks(tokenizers))
+    kept = language.keep_identified(docs, model, ranks(tokenizers))
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(0, None)}
