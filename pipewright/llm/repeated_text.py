@@ -37,9 +37,10 @@ LENGTH, SAMPLE = 100, 32
 CHOICES = LENGTH - SAMPLE + 1
 #: Text for one bucket, in bytes.
 BUCKET = 1 << 24
-RUN = np.dtype([("sample", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("pos", "<u4"), ("n", "u1"), ("state", "u1")])
+RUN = np.dtype([("sample", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("pos", "<u4"), ("n", "u1"), ("state", "u1"), ("unnamed", "u1")])
 NEW, REPEATED, OPEN, WITNESS = range(4)
-NO_ID = (1 << 63) - 1
+#: What a document is known and ordered by: those without an id come last, by a hash of their text.
+KEY = ["unnamed", "doc"]
 
 
 def hashes_at(data: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
@@ -62,7 +63,7 @@ def least_in_windows(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[: len(keys) - width + 1], ahead[width - 1 : len(keys)])
 
 
-def runs_of(docs: list[int], texts: list[bytes]) -> np.ndarray:
+def runs_of(docs: list[tuple[int, int]], texts: list[bytes]) -> np.ndarray:
     """The runs of 100-byte strings that share a sample."""
     joined = b"".join(texts)
     if len(joined) < LENGTH:
@@ -86,19 +87,29 @@ def runs_of(docs: list[int], texts: list[bytes]) -> np.ndarray:
     # The sample's offset is part of what two runs must share.
     runs["text"] = np.array(text, "uint64") + (chosen[first] - first).astype("uint64")
     runs["sample"], runs["n"] = samples[chosen[first]], size
-    runs["doc"], runs["pos"] = np.array(docs, "int64")[doc[first]], first - starts[doc[first]]
+    runs["unnamed"], runs["doc"] = np.array(docs, "int64")[doc[first]].T
+    runs["pos"] = first - starts[doc[first]]
     return runs
 
 
+def packed(runs: np.ndarray) -> bytes:
+    """All first bytes of the runs, then all second ones and so on, which compresses far better in a shuffle."""
+    return np.ascontiguousarray(runs).view("u1").reshape(-1, RUN.itemsize).T.tobytes()
+
+
+def unpacked(planes: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(planes, "u1").reshape(RUN.itemsize, -1).T.tobytes(), RUN)
+
+
 def resolved(runs: np.ndarray) -> np.ndarray:
     """The runs sorted, and marked as repeated or, where texts differ after one sample, open."""
     if not len(runs):
         return runs
-    runs = runs[np.lexsort((runs["pos"], runs["doc"], runs["text"], runs["sample"]))]
+    runs = runs[np.lexsort((runs["pos"], runs["doc"], runs["unnamed"], runs["text"], runs["sample"]))]
     new_sample = np.append(True, runs["sample"][1:] != runs["sample"][:-1])
     new_text = new_sample | np.append(True, runs["text"][1:] != runs["text"][:-1])
     leader = np.flatnonzero(new_text)[np.cumsum(new_text) - 1]
-    later = (runs["doc"] != runs["doc"][leader]) | (runs["pos"] != runs["pos"][leader])
+    later = np.logical_or.reduce([runs[c] != runs[c][leader] for c in (*KEY, "pos")])
     group = np.cumsum(new_sample) - 1
     several = (np.bincount(group, new_text) > 1) | (np.bincount(group, runs["state"] == WITNESS) > 0)
     new = runs["state"] == NEW
@@ -120,11 +131,11 @@ def dealt(runs: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
     runs, bucket = runs[order], bucket[order]
     cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(runs) else []
     for a, b in zip(cuts, [*cuts[1:], len(runs)], strict=False):
-        yield int(bucket[a]), runs[a:b].tobytes()
+        yield int(bucket[a]), packed(runs[a:b])
 
 
 def sorted_out(rows: DataFrame, make: Callable[[pa.RecordBatch], Iterator[np.ndarray]], buckets: int) -> DataFrame:
-    """(doc, pos, n, state): the repeated and open ones among the runs that ``make`` finds in ``rows``."""
+    """(unnamed, doc, pos, n, state): the repeated and open ones among the runs that ``make`` finds in ``rows``."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,19 +146,20 @@ def sorted_out(rows: DataFrame, make: Callable[[pa.RecordBatch], Iterator[np.nda
                     yield pa.RecordBatch.from_arrays(columns, names=["bucket", "runs"])
 
     def sort(group: pa.Table) -> pa.Table:
-        runs = np.frombuffer(b"".join(r.as_py() for r in group["runs"]), RUN)
+        runs = np.concatenate([unpacked(r.as_py()) for r in group["runs"]])
         settled = (runs["state"] == REPEATED) | (runs["state"] == OPEN)
         runs = np.concatenate([runs[settled], resolved(runs[~settled])])
         runs = runs[(runs["state"] == REPEATED) | (runs["state"] == OPEN)]
-        return pa.table({c: runs[c].astype("int64") for c in ("doc", "pos", "n", "state")})
+        return pa.table({c: runs[c].astype("int64") for c in (*KEY, "pos", "n", "state")})
 
     sent = rows.mapInArrow(deal, "bucket long, runs binary")
-    return sent.groupBy("bucket").applyInArrow(sort, "doc long, pos long, n long, state long")
+    return sent.groupBy("bucket").applyInArrow(sort, "unnamed long, doc long, pos long, n long, state long")
 
 
-def texts_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[int], list[bytes]]]:
-    """Slices of a batch of (doc, text): range, documents and UTF-8 texts."""
-    docs, texts = batch["doc"].to_pylist(), [(t or "").encode() for t in batch["text"].to_pylist()]
+def texts_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[tuple[int, int]], list[bytes]]]:
+    """Slices of a batch of (unnamed, doc, text): range, documents and UTF-8 texts."""
+    docs = list(zip(*(batch[c].to_pylist() for c in KEY), strict=True))
+    texts = [(t or "").encode() for t in batch["text"].to_pylist()]
     for a, b in slices(texts):
         yield a, b, docs[a:b], texts[a:b]
 
@@ -160,13 +172,15 @@ def positions(marks: list[dict] | None, state: int) -> tuple[np.ndarray, np.ndar
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): texts without the strings that start earlier elsewhere.
 
-    Earlier means in a document of smaller doc_id, or further ahead in the same one; a null
-    doc_id comes last. Strings are judged on the input and never cross documents. ``kept``
-    holds the remaining UTF-8 bytes; a cut can fall within a character. Null texts count as
-    empty. Rows that repeat a document give the same result each; a doc_id must not stand
+    Earlier means in a document of smaller doc_id, or further ahead in the same one. Texts
+    without a doc_id come last, in an order of their own; equal ones count as one document.
+    Strings are judged on the input and never cross documents. ``kept`` holds the remaining
+    UTF-8 bytes; a cut can fall within a character. Null texts count as empty. Rows that repeat a document give the same result each; a doc_id must not stand
     for different texts.
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
+    number = F.col("doc_id").cast("long")
+    doc = F.coalesce(number, F.xxhash64("text")).alias("doc")
+    texts = docs.select("doc_id", number.isNull().cast("long").alias("unnamed"), doc, "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET
 
@@ -174,7 +188,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         for _, _, ids, encoded in texts_of(batch):
             yield runs_of(ids, encoded)
 
-    found = stored(sorted_out(texts.select("doc", "text"), runs, buckets))
+    found = stored(sorted_out(texts.select(*KEY, "text"), runs, buckets))
 
     def strings(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         marks = batch["marks"].to_pylist()
@@ -184,15 +198,16 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
                 starts, sizes = positions(own, OPEN)
                 at = np.unique(np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum()))
                 one = np.zeros(len(at), RUN)
-                one["sample"], one["doc"], one["pos"], one["n"] = hashes_at(np.frombuffer(text, "uint8"), LENGTH, at), doc, at, 1
+                one["sample"], one["pos"], one["n"] = hashes_at(np.frombuffer(text, "uint8"), LENGTH, at), at, 1
+                one["unnamed"], one["doc"] = doc
                 made.append(one)
             yield np.concatenate(made)
 
     def marked(marks: DataFrame, how: str) -> DataFrame:
-        by_doc = marks.groupBy("doc").agg(F.collect_list(F.struct("pos", "n", "state")).alias("marks"))
-        return texts.join(by_doc, "doc", how)
+        by_doc = marks.groupBy(*KEY).agg(F.collect_list(F.struct("pos", "n", "state")).alias("marks"))
+        return texts.join(by_doc, KEY, how)
 
-    opened = marked(found.where(F.col("state") == OPEN), "inner").select("doc", "text", "marks")
+    opened = marked(found.where(F.col("state") == OPEN), "inner").select(*KEY, "text", "marks")
     more = stored(sorted_out(opened, strings, buckets))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,6 +230,6 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
     repeated = found.unionByName(more).where(F.col("state") == REPEATED)
-    return marked(repeated, "left").select("doc_id", "doc", "text", "marks").mapInArrow(
+    return marked(repeated, "left").select("doc_id", *KEY, "text", "marks").mapInArrow(
         cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
     )

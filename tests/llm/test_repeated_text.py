@@ -45,3 +45,12 @@ def test_all_strings(spark, no_docs, monkeypatch):
         assert (r.n_removed, r.n_spans, bytes(r.kept)) == expected[r.doc_id], r.doc_id
         assert r.n_bytes == len((texts[r.doc_id] or "").encode())
     assert repeated_text.remove_repeated_text(no_docs).count() == 0
+
+
+def test_texts_without_an_id(spark):
+    draw = random.Random(10)
+    passage, *own = ("".join(draw.choices("abcdefgh ", k=n)) for n in (300, 50, 700, 200))
+    texts = [own[0] + passage, own[1] + passage, passage + own[2], own[2][:90]]
+    docs = spark.createDataFrame([((1 << 63) - 1, texts[0]), *((None, t) for t in [*texts[1:], texts[1]])], "doc_id long, text string")
+    kept = sorted(bytes(r.kept).decode() for r in repeated_text.remove_repeated_text(docs).collect())
+    assert kept == sorted([texts[0], own[1], own[2], own[2][:90], own[1]])
