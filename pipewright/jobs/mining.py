@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.session import checkpoint_dir
+from pipewright.session import checkpoint_dir, stored
 from pipewright.sources.tables import read_table
 
 SEED = 2024
@@ -48,10 +48,18 @@ def basket_association_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basket_rule_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Per basket, consequents of the rules it satisfies that it does not already hold."""
-    model = basket_model(spark, root)
-    scored = model.transform(_baskets(spark, root).select("basket_id", "items"))
-    return scored.select("basket_id", F.array_sort(F.array_distinct("prediction")).alias("predicted"))
+    """Per basket, consequents of the rules it satisfies that it does not already hold.
+
+    The rules stay a table: a basket meets those whose first item it holds.
+    """
+    baskets = _baskets(spark, root).select("basket_id", "items")
+    rules = basket_association_rules(spark, root).select("antecedent", "consequent", F.col("antecedent")[0].alias("item"))
+    met = baskets.select("items").distinct().select("items", F.explode("items").alias("item")).join(rules, "item")
+    met = met.where(F.size(F.array_except("antecedent", "items")) == 0).groupBy("items").agg(F.collect_set("consequent").alias("found"))
+    predicted = F.array_sort(F.array_except("found", "items"))
+    return baskets.join(stored(met), "items", "left").select(
+        "basket_id", F.coalesce(predicted, F.array().cast("array<string>")).alias("predicted")
+    )
 
 
 def clean_ratings(ratings: DataFrame) -> DataFrame:

@@ -117,6 +117,18 @@ def test_association_rules_follow_their_itemsets(spark, sf001):
         assert r["confidence"] >= 0.3
 
 
+def test_rule_predictions_without_gathering_the_rules(spark, sf001, monkeypatch):
+    # The model's own transform brings every rule to the driver.
+    monkeypatch.setattr(mining.FPGrowthModel, "transform", None, raising=False)
+    rules = [(set(r["antecedent"]), r["consequent"]) for r in mining.basket_association_rules(spark, sf001).collect()]
+    baskets = {r["basket_id"]: set(r["items"]) for r in read_table(spark, sf001, "baskets").where("items is not null").collect()}
+    got = mining.basket_rule_predictions(spark, sf001).collect()
+    assert len(got) == len(baskets) and any(r["predicted"] for r in got)
+    for r in got:
+        items = baskets[r["basket_id"]]
+        assert r["predicted"] == sorted({c for a, c in rules if a <= items} - items)
+
+
 def test_top_items_match_brute_force(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     clean = mining.clean_ratings(read_table(spark, root, "ratings")).persist()
