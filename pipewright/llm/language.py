@@ -30,7 +30,7 @@ NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 TO_WORDS = bytes.maketrans(NOT_LETTERS, b" " * len(NOT_LETTERS))
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
-LONGEST_PIECE, LONGEST_WORD = 6, 40
+LONGEST_WORD = 40
 #: Word scores that a Python worker remembers; beyond it the memory is emptied and filled anew.
 REMEMBERED_WORDS = 300_000
 #: Added to each piece's expected count, so that no word is impossible in a language.
@@ -54,10 +54,10 @@ class Model(NamedTuple):
 
 @cache
 def load_pieces(path: str) -> Pieces:
-    """Every single byte, and the tokens of a rank file that can stand in a word, up to six bytes long."""
+    """Every single byte, and the tokens of a rank file that can stand in a word."""
     tokens = {bytes([b]) for b in range(1, 256)}
     for token in load_ranks(path):
-        if len(token) <= LONGEST_PIECE and token.lower().translate(TO_WORDS) == token and b" " not in token:
+        if len(token) <= LONGEST_WORD and token.lower().translate(TO_WORDS) == token and b" " not in token:
             tokens.add(token)
     tree: dict[bytes, int] = {b"": 0}
     for token in sorted(tokens):
@@ -92,10 +92,13 @@ def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def pieces_at(letters: np.ndarray, pieces: Pieces) -> list[list[np.ndarray]]:
     """For each start and length, the piece that stands there in each word."""
     size, found = letters.shape[1], []
+    dead = len(pieces.piece) - 1
     for start in range(size):
         state, ends = np.zeros(len(letters), dtype="int32"), []
-        for end in range(start, min(size, start + LONGEST_PIECE)):
+        for end in range(start, size):
             state = pieces.step[state, letters[:, end]]
+            if (state == dead).all():
+                break
             ends.append(pieces.piece[state])
         found.append(ends)
     return found

@@ -6,6 +6,7 @@ import itertools
 import os
 
 import numpy as np
+import pytest
 
 from pipewright.llm import language
 from pipewright.llm.queries import language_predictions
@@ -15,11 +16,11 @@ def ranks(folder: str) -> str:
     return os.path.join(folder, "byte_bpe_multi_50k.tiktoken")
 
 
-def test_sum_over_all_segmentations(tokenizers):
+@pytest.mark.parametrize("word", [b"tionally", b"iversity"])
+def test_sum_over_all_segmentations(tokenizers, word):
     pieces = language.load_pieces(ranks(tokenizers))
     probability = np.random.default_rng(2).random((pieces.count + 1, 2))
     probability[-1] = 0
-    word = b"tionally"
 
     def piece(part: bytes) -> int:
         state = 0
@@ -27,12 +28,12 @@ def test_sum_over_all_segmentations(tokenizers):
             state = pieces.step[state, b]
         return pieces.piece[state]
 
+    assert piece(b"iversity") >= 0
     total = np.zeros(2)
     for cuts in itertools.product([False, True], repeat=len(word) - 1):
         ends = [i + 1 for i, cut in enumerate(cuts) if cut] + [len(word)]
         parts = [word[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-        if max(map(len, parts)) <= language.LONGEST_PIECE:
-            total += np.prod([probability[piece(p)] for p in parts], axis=0)
+        total += np.prod([probability[piece(p)] for p in parts], axis=0)
     assert np.allclose(language.word_scores([b"x", word], pieces, probability)[1], np.log(total))
 
 
