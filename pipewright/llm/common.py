@@ -26,18 +26,23 @@ def slices(values: list) -> Iterator[tuple[int, int]]:
 
 
 def map_values(
-    rows: DataFrame, column: str, fields: str, load: Callable[[], Callable[[list], Iterable[list]]], empty: object = ""
+    rows: DataFrame,
+    column: str,
+    fields: str,
+    load: Callable[[], Callable[[list], Iterable[list]]],
+    empty: object = "",
+    keep: str = "doc_id",
 ) -> DataFrame:
-    """(doc_id, ``fields``): one row per input row, computed from ``column`` in Arrow batches.
+    """(``keep``, ``fields``): one row per input row, computed from ``column`` in Arrow batches.
 
     ``load`` runs once per task and returns the function that turns a list of values into
-    one list per field. A null value is handed over as ``empty``; other columns of ``rows``
-    are neither read nor returned.
+    one list per field. A null value is handed over as ``empty``; columns of ``rows`` other
+    than these two are neither read nor returned.
     """
-    kept = rows.select("doc_id", column)
+    kept = rows.select(keep, column)
     added = StructType.fromDDL(fields)
     types = [to_arrow_type(f.dataType) for f in added]
-    names = ["doc_id", *added.names]
+    names = [keep, *added.names]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = load()
@@ -47,4 +52,4 @@ def map_values(
                 columns = [pa.array(c, type=t) for c, t in zip(work(values[start:end]), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), *columns], names=names)
 
-    return kept.mapInArrow(run, StructType([kept.schema["doc_id"], *added.fields]))
+    return kept.mapInArrow(run, StructType([kept.schema[keep], *added.fields]))

@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.llm import byte_bpe, language, licenses, mixing, near_copies, personal_data, repeated_text, similar_vectors, token_files, top_k
+from pipewright.llm import (
+    byte_bpe,
+    filter_audit,
+    language,
+    leaks,
+    licenses,
+    mixing,
+    near_copies,
+    personal_data,
+    repeated_text,
+    similar_vectors,
+    token_files,
+    top_k,
+    whitening,
+)
 from pipewright.session import work_dir
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -119,3 +133,40 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 100-byte strings that start earlier in the corpus."""
     left = repeated_text.remove_repeated_text(documents(spark, data_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the sixteen leading components of all distinct ones, one row for each component."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    model = whitening.fit_whitening(embeddings)
+    rows = whitening.whiten(embeddings, model) if model else embeddings.where("false").selectExpr("vec_id", "0L AS deviation", "array(0D) AS whitened")
+    shares = (model.variances / model.total_variance).tolist() if model and model.total_variance else []
+    along = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return along.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(shares or [0.0]), F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items in every document, by common runs of ten words."""
+    found = leaks.find_leaks(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    items = F.array_compact(F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"]))))
+    return found.withColumn("items", items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five cleaning filters removes in each of their 120 orders, by language."""
+    return filter_audit.audit_filters(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
