@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable
-from functools import cache
 
 import duckdb
 import numpy as np
@@ -21,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from pipewright.llm.common import map_values
+from pipewright.llm.common import map_values, worker_memory
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a Python worker remembers; beyond it the memory is emptied and filled anew.
@@ -101,21 +100,29 @@ FROM ids i JOIN vocabulary v ON v.id = i.id GROUP BY i.doc
 """
 
 
-@cache
-def load_ranks(path: str) -> dict[bytes, int]:
+def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ids from a rank file: a base64 token and its rank on each line."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def load_ranks(path: str) -> dict[bytes, int]:
+    """`read_ranks`, once in each Python worker."""
+    memory = worker_memory(__name__)
+    if ("ranks", path) not in memory:
+        memory["ranks", path] = read_ranks(path)
+    return memory["ranks", path]
+
+
 def connect() -> duckdb.DuckDBPyConnection:
     return duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
 
 
-@cache
 def merge_tables(path: str) -> duckdb.DuckDBPyConnection:
     """A connection with the merge table: every way to make a token out of two others."""
-    ranks = load_ranks(path)
+    memory, ranks = worker_memory(__name__), load_ranks(path)
+    if ("merges", path) in memory:
+        return memory["merges", path]
     made = [
         (ranks[token[:i]], ranks[token[i:]], rank)
         for token, rank in ranks.items()
@@ -130,6 +137,7 @@ def merge_tables(path: str) -> duckdb.DuckDBPyConnection:
     db = connect()
     db.register("merges", merges)
     db.execute("CREATE TABLE merge AS SELECT * FROM merges")
+    memory["merges", path] = db
     return db
 
 
@@ -153,13 +161,10 @@ def contract(words: list[bytes], path: str, query: str) -> list[list[int]]:
     return found
 
 
-#: Ids of the words seen by this Python worker, as little-endian unsigned 32-bit integers.
-remembered: dict[str, dict[str, bytes]] = {}
-
-
 def encoder(path: str) -> Callable[[list[str]], tuple[list[bytes]]]:
     ranks, split = load_ranks(path), regex.compile(SPLIT_PATTERN).findall
-    known = remembered.setdefault(path, {})
+    #: Ids of the words seen by this Python worker, as little-endian unsigned 32-bit integers.
+    known: dict[str, bytes] = worker_memory(__name__).setdefault(("words", path), {})
 
     def learn(words: set[str]) -> None:
         short, long = [], []
@@ -221,3 +226,18 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
         return lambda ids: (ids, *decode(ids))
 
     return map_values(encoded, "ids", "ids binary, bytes binary", load, empty=b"")
+
+
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """(doc_id, ids, bytes): `encode_texts` and `decode_ids` in one, each text by one Python worker."""
+
+    def load() -> Callable[[list[str]], tuple[list[bytes], list[bytes]]]:
+        encode, decode = encoder(ranks_path), decoder(ranks_path)
+
+        def both(texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+            (ids,) = encode(texts)
+            return (ids, *decode(ids))
+
+        return both
+
+    return map_values(docs, "text", "ids binary, bytes binary", load)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -13,6 +14,22 @@ from pyspark.sql.types import StructType
 SLICE_SIZE = 2_000_000
 
 
+#: What this Python worker remembers from one task to the next, by operator.
+remembered: dict[str, dict] = {}
+
+
+def worker_memory(operator: str) -> dict:
+    """What this Python worker remembers for ``operator``; what it remembered for any other one is freed.
+
+    Workers outlive their tasks and are used again by whatever operator runs next.
+    """
+    if operator not in remembered:
+        remembered.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+    return remembered.setdefault(operator, {})
+
+
 def slices(values: list) -> Iterator[tuple[int, int]]:
     """Ranges of ``values`` of bounded total length, each with at least one value."""
     start = total = 0
@@ -45,6 +62,7 @@ def map_values(
     names = [keep, *added.names]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_memory(load.__module__)
         work = load()
         for batch in batches:
             values = [empty if v is None else v for v in batch.column(1).to_pylist()]

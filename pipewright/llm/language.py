@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewright.llm.byte_bpe import load_ranks
-from pipewright.llm.common import map_values, slices
+from pipewright.llm.byte_bpe import read_ranks
+from pipewright.llm.common import map_values, slices, worker_memory
 
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 TO_WORDS = bytes.maketrans(NOT_LETTERS, b" " * len(NOT_LETTERS))
@@ -52,11 +51,18 @@ class Model(NamedTuple):
     probability: np.ndarray
 
 
-@cache
 def load_pieces(path: str) -> Pieces:
+    """`read_pieces`, once in each Python worker."""
+    memory = worker_memory(__name__)
+    if path not in memory:
+        memory[path] = read_pieces(path)
+    return memory[path]
+
+
+def read_pieces(path: str) -> Pieces:
     """Every single byte, and the tokens of a rank file that can stand in a word."""
     tokens = {bytes([b]) for b in range(1, 256)}
-    for token in load_ranks(path):
+    for token in read_ranks(path):
         if len(token) <= LONGEST_WORD and token.lower().translate(TO_WORDS) == token and b" " not in token:
             tokens.add(token)
     tree: dict[bytes, int] = {b"": 0}

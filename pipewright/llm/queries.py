@@ -39,8 +39,7 @@ def tokenizer_file(name: str) -> str:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the bytes decoded from them, as digests."""
-    path = tokenizer_file(RANKS_FILE)
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(documents(spark, data_dir), path), path)
+    decoded = byte_bpe.round_trip(documents(spark, data_dir), tokenizer_file(RANKS_FILE))
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

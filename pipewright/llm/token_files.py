@@ -22,25 +22,24 @@ from __future__ import annotations
 
 import re
 import struct
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pipewright.llm.common import slices
+from pipewright.llm.common import slices, worker_memory
 
 MAGIC = b"TOKBITS1"
 TRAILER = struct.Struct("<8sIIQQQ")
 BLOCK = 1 << 16
 NO_ID = -(1 << 63)
-#: Chunks, and words, that a Python worker remembers; beyond it the memory is emptied and filled anew.
+#: Pieces of text that a Python worker remembers; beyond it the memory is emptied and filled anew.
 REMEMBERED = 1_000_000
 
 
@@ -114,7 +113,6 @@ class TokenFile:
         return np.concatenate(parts) if parts else np.array([], "<u4")
 
 
-@cache
 def load_tokenizer(path: str) -> Tokenizer:
     """The tokenizer of a file; the names of special tokens in a text are ordinary text."""
     tokenizer = Tokenizer.from_file(path)
@@ -122,43 +120,65 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-#: Chunks of characters that composing leaves alone and that lower-case one by one.
-PLAIN = re.compile(r"[!-~\u00A1-\u024F]+")
-#: The words of a lower-cased chunk, as the tokenizer's file splits them.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+#: Characters that composing leaves alone and that lower-case one by one, and the spaces between chunks.
+PLAIN = re.compile(r"[ \n\t\r!-~\u00A1-\u024F]*")
 
-#: Ids of the chunks and words seen by this Python worker, as little-endian unsigned 32-bit integers.
-remembered: dict[str, tuple[dict[str, bytes], dict[str, bytes]]] = {}
 
+def word_pattern() -> re.Pattern[str]:
+    """The words of lower-cased plain text: contractions, letters, single digits and other marks, as the tokenizer's file splits them."""
+    lowered = sorted(set("".join(map(chr, range(0x21, 0x250))).lower()))
+    letters, digits = ("".join(c for c in lowered if unicodedata.category(c)[0] == kind) for kind in "LN")
+    return re.compile(rf"[{letters}]+|'(?:s|t|re|ve|m|ll|d)|[{digits}]|[^\s{letters}{digits}]+")
+
+
+WORDS = word_pattern()
+#: The ending of a word's last token in the vocabulary, and of no other token.
+WORD_END = "</w>"
 
-def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """Ids of texts under a tokenizer that lower-cases them and splits them into `WORDS`.
 
-    Texts are cut at spaces, tabs and line ends, which no word contains. Each distinct chunk
-    is taken apart once, and each distinct word is encoded once; chunks with other than
-    plain characters are encoded as they are.
+def pieces(text: str) -> list[str]:
+    """Parts of a text whose ids follow one another: lower-cased words, and whole chunks that begin with a line end.
+
+    No word contains a space, tab or line end. Chunks with other than plain characters are left as they are.
     """
-    tokenizer, (chunks_known, words_known) = load_tokenizer(path), remembered.setdefault(path, ({}, {}))
+    if PLAIN.fullmatch(text):
+        return WORDS.findall(text.lower())
+    found = []
+    for chunk in text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "):
+        found += WORDS.findall(chunk.lower()) if PLAIN.fullmatch(chunk) else ["\n" + chunk]
+    return found
+
 
-    def learn(known: dict[str, bytes], new: Iterable[str]) -> None:
-        new = list(new)
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for text, encoding in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[text] = np.array(encoding.ids, "<u4").tobytes()
+def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """Ids of texts under a tokenizer that lower-cases them and splits them into `WORDS`, each distinct piece encoded once."""
+    memory = worker_memory(__name__)
+    if path not in memory:
+        tokenizer = load_tokenizer(path)
+        ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+        ends[[number for token, number in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+        memory[path] = tokenizer, ends, {}
+    #: Ids of pieces, as little-endian unsigned 32-bit integers.
+    tokenizer, ends, known = memory[path]
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(new: list[str]) -> None:
+        chunks = [piece for piece in new if piece[0] == "\n"]
+        known.update(zip(chunks, (ids.tobytes() for ids in ids_of([c[1:] for c in chunks])), strict=True))
+        words = [piece for piece in new if piece[0] != "\n"]
+        runs = [words[i : i + 500] for i in range(0, len(words), 500)]
+        for run, ids in zip(runs, ids_of(list(map(" ".join, runs))), strict=True):
+            cuts = (4 * np.flatnonzero(ends[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            known.update(zip(run, (raw[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)), strict=True))
 
     def encode(texts: list[str]) -> list[bytes]:
-        for known in (chunks_known, words_known):
-            if len(known) > REMEMBERED:
-                known.clear()
-        chunks = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
-        new = set().union(*chunks).difference(chunks_known)
-        plain = {chunk: WORDS.findall(chunk.lower()) for chunk in new if PLAIN.fullmatch(chunk)}
-        learn(words_known, set().union(*plain.values()).difference(words_known))
-        for chunk, words in plain.items():
-            chunks_known[chunk] = b"".join(map(words_known.__getitem__, words))
-        learn(chunks_known, new.difference(plain))
-        return [b"".join(map(chunks_known.__getitem__, c)) for c in chunks]
+        if len(known) > REMEMBERED:
+            known.clear()
+        found = list(map(pieces, texts))
+        learn(list(set().union(*found).difference(known)))
+        return [b"".join(map(known.__getitem__, f)) for f in found]
 
     return encode
 
