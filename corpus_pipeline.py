@@ -40,8 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids, text): token ids, and the text decoded from them."""
-    path = tokenizer_file(RANKS_FILE)
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, path), path)
+    decoded = byte_bpe.round_trip(docs, tokenizer_file(RANKS_FILE))
     n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     return decoded.select("doc_id", n_tokens, "ids", F.col("bytes").cast("string").alias("text"))
 
