@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.session import checkpoint_dir, stored
+from pipewright.session import checkpoint_dir, stored, work_dir
 from pipewright.sources.tables import read_table
 
 SEED = 2024
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
 TOP_ITEMS = 10
+#: Ratings from this day (UTC) on measure the settings of a model.
+NEWEST_FROM = date(2026, 6, 1)
+#: Settings fitted at once.
+PARALLEL_FITS = 3
 
 
 def _baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -70,21 +78,21 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     """
     latest = ratings.groupBy("user_id", "item_id").agg(F.max(F.struct("rated_at", "rating_id", "rating")).alias("_r"))
     rating = F.col("_r.rating")
-    return latest.select("user_id", "item_id", rating.alias("rating")).where(
+    return latest.select("user_id", "item_id", rating.alias("rating"), F.col("_r.rated_at").alias("rated_at")).where(
         rating.isNotNull() & ~F.isnan(rating) & (rating >= 0.5) & (rating <= 5.0)
     )
 
 
-def explicit_model(spark: SparkSession, clean: DataFrame) -> ALSModel:
+def explicit_model(spark: SparkSession, clean: DataFrame, rank: int = 10, reg_param: float = 0.1) -> ALSModel:
     checkpoint_dir(spark)
     blocks = max(2, spark.sparkContext.defaultParallelism)
     als = ALS(
         userCol="user_id",
         itemCol="item_id",
         ratingCol="rating",
-        rank=10,
+        rank=rank,
         maxIter=10,
-        regParam=0.1,
+        regParam=reg_param,
         nonnegative=False,
         implicitPrefs=False,
         coldStartStrategy="drop",
@@ -103,6 +111,43 @@ def als_explicit_scores(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(clean).select("user_id", "item_id", "rating", F.col("prediction").cast("float"))
 
 
+def tune_recommender(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Error of each setting of the explicit model on the newest ratings, learned from the older ones.
+
+    Ratings are factorised less their mean, so that users and items with few of them are scored near
+    the mean and not near 0. Those of users or items without an older rating can't be scored and are
+    counted apart. The best setting is fitted again on all ratings and written to ``out_dir`` (else
+    a new folder): factors to ``model``, the mean to the table ``mean_rating``.
+    """
+    clean = stored(clean_ratings(read_table(spark, root, "ratings")))
+    newest = F.convert_timezone(None, F.lit("UTC"), "rated_at") >= F.lit(NEWEST_FROM).cast("timestamp_ntz")
+    older, newer = stored(clean.where(~newest)), stored(clean.where(newest))
+    n_newer, older_mean, mean = newer.count(), older.agg(F.avg("rating")).first()[0], clean.agg(F.avg("rating")).first()[0]
+
+    def centred_model(ratings: DataFrame, mean: float, setting: tuple[int, float]) -> ALSModel:
+        return explicit_model(spark, ratings.withColumn("rating", F.col("rating") - mean), *setting)
+
+    def error_of(setting: tuple[int, float]) -> tuple[int, float | None]:
+        scored = centred_model(older, older_mean, setting).transform(newer)
+        error = F.col("prediction") + older_mean - F.col("rating")
+        found = scored.agg(F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse")).first()
+        return found["n"], found["rmse"]
+
+    settings = [(rank, reg_param) for rank in (5, 10) for reg_param in (0.01, 0.1, 1.0)]
+    found: list[tuple[int, float | None]] = [(0, None)] * len(settings)
+    if older_mean is not None:
+        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+            found = list(pool.map(error_of, settings))
+    # The first of equal errors: settings are in the order that breaks ties.
+    best = min(range(len(settings)), key=lambda i: float("inf") if found[i][1] is None else found[i][1])
+    if mean is not None:
+        out = out_dir or work_dir(spark, "tune_recommender")
+        centred_model(clean, mean, settings[best]).write().save(os.path.join(out, "model"))
+        spark.createDataFrame([(mean,)], "mean_rating double").write.parquet(os.path.join(out, "mean_rating"))
+    report = [(*setting, rmse, i == best, n, n_newer - n) for i, (setting, (n, rmse)) in enumerate(zip(settings, found, strict=True))]
+    return spark.createDataFrame(report, "rank int, reg_param double, rmse double, is_best boolean, n_scored bigint, n_cold bigint")
+
+
 def _ranked(recs: DataFrame, k: int) -> DataFrame:
     """(user_id, rank, item_id, score): candidates ordered by score, then smaller item id."""
     ordered = F.array_sort(

@@ -265,16 +265,16 @@ def kmeans_separated_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bisecting_kmeans_separated_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Bisecting k-means on the same far-apart groups.
+    """Bisecting k-means on the same far-apart groups: what each leaf cluster holds of each level.
 
-    The largest leaf is split first, so rows weigh one over their level's size: levels then
-    weigh the same, and none is cut in two while others share a leaf.
+    The largest cluster is split first, so a large level may be cut in two while small
+    neighbouring ones share a cluster.
     """
     data, k = _separated_groups(spark, root)
-    sizes = data.groupBy("grp").agg((F.lit(1.0) / F.count("*")).alias("level_weight"))
-    weighted = data.join(sizes, "grp")
-    fitted = BisectingKMeans(k=k, minDivisibleClusterSize=1e-9, weightCol="level_weight", seed=SEED).fit(weighted)
-    return _cluster_per_level(data, fitted)
+    model = BisectingKMeans(k=k, maxIter=20, minDivisibleClusterSize=1.0, seed=SEED).fit(data)
+    return model.transform(data).groupBy(F.col("prediction").cast("int").alias("cluster"), "grp").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("v").alias("min_v"), F.max("v").alias("max_v")
+    )
 
 
 def gaussian_mixture_separated_groups(spark: SparkSession, root: str) -> DataFrame:

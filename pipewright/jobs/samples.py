@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pipewright.functions.split import key_uniform
 from pipewright.jobs.features import TARGET_SPLITS
+from pipewright.operators.neighbours import nearest
 from pipewright.session import work_dir
 from pipewright.sources import samples as S
 from pipewright.sources.samples import FEATURES, USABLE_SAMPLES_SQL, usable_samples
@@ -79,6 +80,24 @@ def dataset_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def label_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """A label for every sample that came without one, from its five nearest labelled samples.
+
+    ``positive_share`` is their share of label 1.0. Neighbours are found approximately
+    (`operators.neighbours`); their distances are exact.
+    """
+    unlabelled = S.distinct_samples(S.raw_samples(spark, root).where(F.col("label").isNull() & S.features_ok()))
+    known = usable_samples(spark, root).select("sample_id", "label", *FEATURES)
+    found = nearest(unlabelled.select("sample_id", *FEATURES), known, FEATURES, ["sample_id", "label"], k=5)
+    total = F.aggregate("near", F.lit(0.0), lambda n, point: n + point["label"])
+    return found.select(
+        "sample_id",
+        F.col("near.sample_id").alias("neighbours"),
+        F.col("near.distance").alias("distances"),
+        F.when(F.size("near") > 0, total / F.size("near")).alias("positive_share"),
+    )
+
+
 def sql_stage_projection(spark: SparkSession, root: str) -> DataFrame:
     """SQL statement stage adding d12 = data_1 * data_2 and ratio = target / weight."""
     out = SQLTransformer(statement=PROJECTION_STATEMENT).transform(usable_samples(spark, root))

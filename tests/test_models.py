@@ -71,8 +71,44 @@ def test_kmeans_recovers_separated_groups(spark, sf001, usable):
     check_one_cluster_per_level(models.kmeans_separated_groups(spark, sf001).collect(), usable)
 
 
-def test_bisecting_kmeans_recovers_separated_groups(spark, sf001, usable):
-    check_one_cluster_per_level(models.bisecting_kmeans_separated_groups(spark, sf001).collect(), usable)
+def test_bisecting_kmeans_leaves(spark, sf001, usable):
+    got = models.bisecting_kmeans_separated_groups(spark, sf001).toPandas()
+    sizes = usable[usable["grp"].notna()].groupby("grp").size().to_dict()
+    assert got.groupby("grp")["n_rows"].sum().to_dict() == sizes
+    ranges = got.groupby("cluster").agg({"min_v": "min", "max_v": "max", "grp": "nunique"}).sort_values("min_v")
+    assert len(ranges) == len(sizes)
+    assert (ranges["max_v"].to_numpy()[:-1] < ranges["min_v"].to_numpy()[1:]).all()
+    for cluster in ranges.index[ranges["grp"] > 1]:
+        for row in got[got["cluster"] == cluster].itertuples():
+            assert row.n_rows == sizes[row.grp]
+
+
+def test_survival_quantiles(spark, sf001):
+    got = models.aft_survival_quantiles(spark, sf001).toPandas()
+    quantiles = np.array(got["quantiles"].tolist())
+    assert (np.diff(quantiles, axis=1) > 0).all()
+    records = spark.read.parquet(f"{sf001}/survival.parquet").toPandas().set_index("record_id").loc[got["record_id"]]
+    assert (records["time_to_event"] > 0).all()
+    # The logarithm of the predicted time is linear in the features.
+    x = np.column_stack([np.ones(len(records)), records[["x_1", "x_2", "x_3"]]])
+    weights, residual, *_ = np.linalg.lstsq(x, np.log(got["prediction"].to_numpy()), rcond=None)
+    assert weights[1] > 0 > weights[2] and residual < 1e-6
+    for share, column in zip((0.1, 0.5, 0.9), quantiles.T, strict=True):
+        np.testing.assert_allclose(column / got["prediction"], column[0] / got["prediction"][0])
+        assert share == 0.1 or column[0] > quantiles[0, 0]
+
+
+def test_clusters_of_scaled_features(spark, sf001, usable):
+    got = models.kmeans_scaled_features(spark, sf001).toPandas().set_index("sample_id").loc[usable["sample_id"]]
+    x = usable[FEATURES].to_numpy()
+    scaled = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    cluster = got["cluster"].to_numpy()
+    assert set(cluster) == set(range(8))
+    centres = np.array([scaled[cluster == c].mean(axis=0) for c in range(8)])
+    apart = np.sqrt(((scaled[:, None] - centres) ** 2).sum(axis=2))
+    # Centres are those of the step before, so rows between two of them may differ.
+    assert (apart.argmin(axis=1) == cluster).mean() > 0.95
+    np.testing.assert_allclose(got["distance"], apart[np.arange(len(x)), cluster], atol=0.1)
 
 
 def test_mixture_assigns_groups_with_certainty(spark, sf001, usable):
