@@ -7,6 +7,8 @@ level rather than every sample.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -20,6 +22,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices, Vectors
 from pyspark.ml.regression import (
     AFTSurvivalRegression,
     DecisionTreeRegressor,
@@ -32,7 +35,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.functions.vectors import slot_sum, to_array
+from pipewright.functions.vectors import to_array
 from pipewright.jobs.metrics import three_class_label
 from pipewright.operators import mixture
 from pipewright.operators import text as X
@@ -161,6 +164,37 @@ def one_vs_rest_group_class(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(levels).select("grp", "n_rows", "prediction")
 
 
+def monotone_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Odds factors of low and high against middle responses, in a scorecard where no feature counts against a sample.
+
+    One multinomial logistic model over the three bands; limits on its coefficients keep the odds of
+    the high band from falling, and those of the low band from rising, with any feature.
+    """
+    rows = usable_samples(spark, root).where(F.col("target").isNotNull() & ~F.isnan("target"))
+    clipped = [F.greatest(F.lit(-10.0), F.least(F.lit(10.0), F.col(c))).alias(c) for c in FEATURES]
+    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.select(three_class_label("target").alias("band"), *clipped))
+    n, free = len(FEATURES), float("inf")
+    # Bands 0, 1 and 2 in turn; the middle one is the reference, all of whose terms are 0.
+    model = LogisticRegression(
+        labelCol="band",
+        family="multinomial",
+        regParam=0.0,
+        maxIter=1000,
+        tol=1e-12,
+        lowerBoundsOnCoefficients=Matrices.dense(3, n, [-free, 0.0, 0.0] * n),
+        upperBoundsOnCoefficients=Matrices.dense(3, n, [0.0, 0.0, free] * n),
+        lowerBoundsOnIntercepts=Vectors.dense([-free, 0.0, -free]),
+        upperBoundsOnIntercepts=Vectors.dense([free, 0.0, free]),
+    ).fit(data)
+    weights = model.coefficientMatrix.toArray()
+    terms = [
+        (band, term, math.exp(weight))
+        for band in (0, 2)
+        for term, weight in zip(["intercept", *FEATURES], [model.interceptVector[band], *weights[band]], strict=True)
+    ]
+    return spark.createDataFrame(terms, "band int, term string, odds_factor double")
+
+
 def least_squares_fit(spark: SparkSession, root: str) -> DataFrame:
     """Ordinary least squares of the response on the five features (normal equations)."""
     rows = usable_samples(spark, root).where(F.col("target").isNotNull())
@@ -309,7 +343,7 @@ def lda_topics(spark: SparkSession, root: str) -> DataFrame:
     docs = X.with_text(read_table(spark, root, "docs").select("doc_id", "text"))
     words = X.word_tokenize(docs).select("doc_id", "words")
     vocab = X.fit_vocabulary(words, "words", min_df=2.0)
-    counts = vocab.transform(words).where(slot_sum("tf") > 0)
+    counts = vocab.transform(words).where(F.size(F.unwrap_udt("tf")["indices"]) > 0)
     model = LDA(k=2, optimizer="online", maxIter=20, seed=SEED, featuresCol="tf").fit(counts)
     return model.transform(counts).select("doc_id", to_array("topicDistribution").alias("topics"))
 

@@ -83,6 +83,23 @@ def test_bisecting_kmeans_leaves(spark, sf001, usable):
             assert row.n_rows == sizes[row.grp]
 
 
+def test_scorecard_limits(spark, sf001, usable):
+    factors = {(r.band, r.term): r.odds_factor for r in models.monotone_scorecard(spark, sf001).collect()}
+    assert set(factors) == {(band, term) for band in (0, 2) for term in ("intercept", *FEATURES)}
+    rows = usable[usable["target"].notna()]
+    x = np.column_stack([np.ones(len(rows)), rows[FEATURES].clip(-10, 10)])
+    band = np.where(rows["target"] < 9, 0, np.where(rows["target"] <= 11, 1, 2))
+    weights = np.log([[factors[b, t] for t in ("intercept", *FEATURES)] for b in (0, 2)])
+    odds = np.insert(np.exp(x @ weights.T), 1, 1.0, axis=1)
+    shares = odds / odds.sum(axis=1, keepdims=True)
+    np.testing.assert_allclose(shares.mean(axis=0), np.bincount(band) / len(band), atol=1e-5)
+    # At the optimum, the slope is 0 where a coefficient is free and points beyond the limit where one binds.
+    for b, signs, found in ((0, -1, weights[0]), (2, 1, weights[1])):
+        slope = ((band == b) - shares[:, b]) @ x / len(x)
+        for coefficient, s in zip(found[1:], slope[1:], strict=True):
+            assert (coefficient * signs > 0 and abs(s) < 1e-5) or (coefficient == 0 and s * signs < 1e-5)
+
+
 def test_survival_quantiles(spark, sf001):
     got = models.aft_survival_quantiles(spark, sf001).toPandas()
     quantiles = np.array(got["quantiles"].tolist())
