@@ -30,6 +30,14 @@ def worker_memory(operator: str) -> dict:
     return remembered.setdefault(operator, {})
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, after as many underscores as it takes to differ from the table's own columns."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def slices(values: list) -> Iterator[tuple[int, int]]:
     """Ranges of ``values`` of bounded total length, each with at least one value."""
     start = total = 0

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipewright.llm.byte_bpe import read_ranks
-from pipewright.llm.common import map_values, slices, worker_memory
+from pipewright.llm.common import map_values, slices, unused_name, worker_memory
 
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 TO_WORDS = bytes.maketrans(NOT_LETTERS, b" " * len(NOT_LETTERS))
@@ -246,5 +246,6 @@ def keep_identified(docs: DataFrame, model: Model, ranks_path: str) -> DataFrame
             yield pd.DataFrame({"lettered": lettered, "lang": langs if model.languages else [None] * len(langs)})
 
     # Spark evaluates a deterministic function once for the filter and again for the column.
-    found = docs.withColumn("_predicted", predicted.asNondeterministic()("text")).where("_predicted.lettered")
-    return found.withColumn("lang", F.coalesce("lang", "_predicted.lang")).select(*docs.columns)
+    name = unused_name(docs, "_predicted")
+    found = docs.withColumn(name, predicted.asNondeterministic()("text")).where(F.col(name)["lettered"])
+    return found.withColumn("lang", F.coalesce("lang", F.col(name)["lang"])).select(*docs.columns)

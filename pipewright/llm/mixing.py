@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipewright.llm.common import unused_name
 from pipewright.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -100,13 +101,14 @@ def take_mixture(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     source's order is cut at one key, so texts are compared with a row for their source
     and need no shuffle by document.
     """
+    own_source, copy, last_key, cuts_column, key = (unused_name(docs, n) for n in ("_source", "_copies", "_last_key", "_cuts", "_key"))
     mixed = mix_sources(docs, seed=seed, **options).where(F.col("taken") > 0)
     copies = F.ceil(F.col("taken") / F.col("size"))
-    most_copies = mixed.groupBy(F.col("source").alias("_source"), copies.alias("_copies")).agg(F.max("key").alias("_last_key"))
-    cuts = most_copies.groupBy("_source").agg(F.collect_list(F.struct("_copies", "_last_key")).alias("_cuts"))
+    most_copies = mixed.groupBy(F.col("source").alias(own_source), copies.alias(copy)).agg(F.max("key").alias(last_key))
+    cuts = most_copies.groupBy(own_source).agg(F.collect_list(F.struct(copy, last_key)).alias(cuts_column))
     worded = docs.where(F.regexp_like("text", F.lit(WORD)))
-    joined = worded.withColumn("_key", random_key(seed)).join(stored(cuts), F.col("source").eqNullSafe(F.col("_source")))
+    joined = worded.withColumn(key, random_key(seed)).join(stored(cuts), F.col("source").eqNullSafe(F.col(own_source)))
     # Later keys have fewer copies: the count is the largest one whose last key isn't passed.
-    reached = F.filter("_cuts", lambda c: c["_last_key"] >= F.col("_key"))
-    times = F.coalesce(F.array_max(F.transform(reached, lambda c: c["_copies"])), F.lit(0))
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times.cast("int")))).select(*docs.columns)
+    reached = F.filter(cuts_column, lambda c: c[last_key] >= F.col(key))
+    times = F.coalesce(F.array_max(F.transform(reached, lambda c: c[copy])), F.lit(0))
+    return joined.withColumn(copy, F.explode(F.array_repeat(F.lit(1), times.cast("int")))).select(*docs.columns)

@@ -26,3 +26,18 @@ def test_stages(spark, scratch):
     texts = {r.doc_id: r.text for r in seen["personal data"]}
     assert len(result) == len(seen["source mixture"])
     assert all(r.text == texts[r.doc_id] and r.n_tokens * 4 == len(r.ids) for r in result)
+
+
+def test_columns_with_the_names_of_inner_ones(spark):
+    names = ["_key", "_source", "_copies", "_cuts", "_predicted", "_last_key"]
+    rows = [(i, f"some words of text {i}", "en", "ab"[i % 2], 18, *names) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "").collect()
+        assert kept and {tuple(r[n] for n in names) for r in kept} == {tuple(names)}, name
+
+
+def test_no_documents(spark, scratch):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
