@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewright.operators.evaluation import binary_metrics
+from pipewright.operators.ranking import running_sums
 from pipewright.session import stored, work_dir
-from pipewright.sources.samples import FEATURES, usable_samples
+from pipewright.sources.samples import FEATURES, distinct_samples, raw_samples, usable_samples
 from pipewright.streaming.scores import start_score_stream
 
 #: Months fitted at once.
@@ -87,6 +88,39 @@ def monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature's values of a month lie from those of all samples known before it.
+
+    ``distance`` is the largest difference between the two shares of values up to any number
+    (Kolmogorov-Smirnov). Equal values are counted first, then running sums over ranges of
+    values give both shares, so no task holds all values of a feature.
+    """
+    rows = distinct_samples(raw_samples(spark, root)).withColumn("known", month_of(F.greatest("recorded_at", "ingested_at")))
+    named = F.array(*[F.struct(F.lit(c).alias("feature"), F.when(~F.isnan(c), F.col(c)).alias("value")) for c in FEATURES])
+    rows = rows.select(month_of("recorded_at").alias("recorded"), "known", F.inline(named))
+    counted = stored(rows.groupBy("feature", "value", "recorded", "known").count())
+    # A row for each month of the data.
+    months = [r["recorded"] for r in counted.select("recorded").distinct().collect()]
+    own = F.struct(F.col("recorded").alias("month"), F.lit(0).cast("long").alias("before"), F.col("count").alias("own"))
+    later = F.filter(F.array(*map(F.lit, months)).cast("array<date>"), lambda m: m > F.col("known"))
+    earlier = F.transform(later, lambda m: F.struct(m.alias("month"), F.col("count").alias("before"), F.lit(0).cast("long").alias("own")))
+    sides = counted.select("feature", "value", F.inline(F.concat(F.array(own), earlier)))
+    sides = stored(sides.groupBy("month", "feature", "value").agg(F.sum("before").alias("before"), F.sum("own").alias("own")))
+    there = F.col("value").isNotNull()
+    totals = sides.groupBy("month", "feature").agg(
+        F.coalesce(F.sum(F.when(there, F.col("before"))), F.lit(0)).alias("n_before"),
+        F.coalesce(F.sum(F.when(there, F.col("own"))), F.lit(0)).alias("n_month"),
+        F.coalesce(F.sum(F.when(~there, F.col("own"))), F.lit(0)).alias("n_missing"),
+        F.sum("before").alias("before"),
+        F.sum("own").alias("own"),
+    )
+    totals = stored(totals.where("before > 0 AND own > 0").drop("before", "own"))
+    summed = running_sums(sides.where(there), ["month", "feature"], "value", ["before", "own"]).join(totals, ["month", "feature"])
+    apart = F.abs((F.col("before_before") + F.col("before")) / F.col("n_before") - (F.col("own_before") + F.col("own")) / F.col("n_month"))
+    distances = summed.where("n_before > 0 AND n_month > 0").groupBy("month", "feature").agg(F.max(apart).alias("distance"))
+    return totals.join(distances, ["month", "feature"], "left").select("month", "feature", "n_before", "n_month", "n_missing", "distance")
+
+
 def stream_scored_samples(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Samples that arrived from April 2026 on, scored once each by that month's saved model.
 

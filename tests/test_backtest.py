@@ -90,3 +90,33 @@ def test_a_broken_batch_is_scored_again_but_counts_once(spark, tmp_path):
     start(backtest.clipped_features).awaitTermination()
     scored = [r.sample_id for r in spark.read.parquet(f"{out}/scores").collect()]
     assert sorted(scored) == sorted(r[0] for r in rows if r[3] >= datetime(2026, 4, 1))
+
+
+def test_drift_of_each_feature(spark, tmp_path):
+    rows = [list(r) for r in history(days=120)]
+    for r in rows:
+        if r[2].month == 3:
+            r[5] += 3  # data_1 moves in March
+        if r[0] % 9 == 0:
+            r[6] = None if r[0] % 2 else float("nan")
+        r[7] = float(round(r[7]))  # many equal values
+        if r[2].month < 3:
+            r[8] = None
+    rows[0][9] = float("inf")
+    write(spark, str(tmp_path), [tuple(r) for r in rows + rows[:40]])
+    found = {(r.month, r.feature): r for r in backtest.feature_drift(spark, str(tmp_path)).collect()}
+    assert set(found) == {(date(2026, m, 1), f) for m in (2, 3, 4) for f in FEATURES}
+    for (month, feature), r in found.items():
+        start, place = datetime(month.year, month.month, 1), 5 + FEATURES.index(feature)
+        own = np.array([row[place] for row in rows if row[2].month == month.month], dtype=float)
+        before = np.array([row[place] for row in rows if row[2] < start and row[3] < start], dtype=float)
+        missing = int(np.isnan(own).sum())
+        own, before = np.sort(own[~np.isnan(own)]), np.sort(before[~np.isnan(before)])
+        assert (r.n_before, r.n_month, r.n_missing) == (len(before), len(own), missing)
+        if len(own) and len(before):
+            x = np.concatenate([own, before])
+            apart = np.abs(np.searchsorted(own, x, "right") / len(own) - np.searchsorted(before, x, "right") / len(before))
+            assert r.distance == pytest.approx(apart.max())
+        else:
+            assert r.distance is None
+    assert found[date(2026, 3, 1), "data_1"].distance > 0.7 > found[date(2026, 2, 1), "data_1"].distance
