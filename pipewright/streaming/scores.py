@@ -37,6 +37,8 @@ def start_score_stream(
     # A session of its own, as the state store's kind is a setting of the whole session.
     own = spark.newSession()
     own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Each task's store then takes only the disk space that its ids need.
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     arrived = F.convert_timezone(None, F.lit("UTC"), "ingested_at") >= F.lit(since).cast("timestamp_ntz")
     rows = own.readStream.schema(SAMPLES).parquet(source).where(arrived & features_ok())
     scored = model.transform(prepare(rows.dropDuplicates(["sample_id"])))
