@@ -10,11 +10,14 @@ reach the threshold are computed again from the full vectors in double precision
 
 Equal vectors form a class and are compared once. Classes are dealt out to tiles of
 bounded size; each pair of tiles is one group, which returns a count of links for each
-vector and the links of a spanning forest, not all pairs.
+vector and the links of a spanning forest, not all pairs. Links are added up part by part,
+so that two tiles full of near copies take no more memory than any others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +26,10 @@ from pyspark.sql import functions as F
 from pipewright.session import stored
 from pipewright.llm.components import connected_components
 
-#: Vectors in a tile, about; rows of a tile that are multiplied at a time.
-TILE, STRIP = 8192, 512
+#: Numbers in a tile, about: each vector travels once for every tile, so larger tiles mean less to shuffle.
+TILE_NUMBERS = 1 << 21
+#: Rows of a tile that are multiplied at a time; pairs computed again at a time.
+STRIP, PAIRS = 256, 1 << 18
 
 
 def unit_vectors(table: pa.Table) -> np.ndarray:
@@ -41,11 +46,10 @@ def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, scales, np.linalg.norm(vectors - codes * scales[:, None], axis=1)
 
 
-def linked_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of unit vectors whose cosine reaches ``threshold``."""
+def linked_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs of unit vectors whose cosine reaches ``threshold``, a bounded number at a time."""
     (a, a_scales, a_errors), (b, b_scales, b_errors) = quantised(left), quantised(right)
     columns = b.T.astype("float32")  # sums of products of codes stay exact up to 1,040 dimensions; the slack covers more
-    rows, others = [], []
     for start in range(0, len(a), STRIP):
         part = slice(start, start + STRIP)
         products = a[part].astype("float32") @ columns
@@ -53,26 +57,23 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple
         errors = a_errors[part].max()
         least = (threshold - 1e-5 - errors - b_errors * (1 + errors)) / b_scales
         x, y = np.nonzero(products * a_scales[part, None].astype("float32") >= least.astype("float32") * (1 - 1e-5))
-        for i in range(0, len(x), 1 << 18):
-            p, q = x[i : i + (1 << 18)] + start, y[i : i + (1 << 18)]
+        for i in range(0, len(x), PAIRS):
+            p, q = x[i : i + PAIRS] + start, y[i : i + PAIRS]
             exact = np.einsum("ij,ij->i", left[p], right[q]) >= threshold
-            rows.append(p[exact])
-            others.append(q[exact])
-    none = np.array([], dtype="int64")
-    return np.concatenate([none, *rows]), np.concatenate([none, *others])
+            yield p[exact], q[exact]
 
 
-def forest(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` nodes the least node reachable by the links a - b."""
-    least = np.arange(size)
+def joined(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``least``, the least node that each one reaches, after the links a - b are added."""
+    a, b, roots = least[a], least[b], np.arange(len(least))
     while True:
-        before = least.copy()
-        low = np.minimum(least[a], least[b])
-        np.minimum.at(least, a, low)
-        np.minimum.at(least, b, low)
-        least = least[least]
-        if (least == before).all():
-            return least
+        before = roots.copy()
+        low = np.minimum(roots[a], roots[b])
+        np.minimum.at(roots, a, low)
+        np.minimum.at(roots, b, low)
+        roots = roots[roots]
+        if (roots == before).all():
+            return roots[least]
 
 
 def similar_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -89,7 +90,7 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     rows = embeddings.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
     classes = rows.where(F.col("embedding").isNotNull()).groupBy("embedding")
     classes = stored(classes.agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")).withColumn("dims", F.size("embedding")))
-    tiles = 1 + classes.count() // TILE
+    tiles = 1 + (classes.agg(F.sum("dims")).first()[0] or 0) // TILE_NUMBERS
 
     placed = classes.withColumn("tile", F.pmod(F.xxhash64("embedding"), F.lit(tiles)))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1)))
@@ -102,15 +103,21 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
         order = np.argsort(tile != low, kind="stable")
         group, n_low = group.take(pa.array(order)), int((tile == low).sum())
         vectors, copies, reps = unit_vectors(group), group["copies"].to_numpy(), group["rep"].to_numpy()
-        if n_low == len(group):  # a tile with itself, or one without a partner
-            a, b = linked_pairs(vectors, vectors, threshold) if group["high"][0].as_py() == low else ([], [])
-            a, b = np.array(a, dtype="int64"), np.array(b, dtype="int64")
-            a, b = a[a != b], b[a != b]
+        alone = n_low == len(group)  # a tile with itself, or one without a partner
+        if alone and group["high"][0].as_py() != low:
+            pairs = iter(())
         else:
-            a, b = linked_pairs(vectors[:n_low], vectors[n_low:], threshold)
-            a, b = np.append(a, b + n_low), np.append(b + n_low, a)
-        counts = np.bincount(a, weights=copies[b], minlength=len(group)).astype("int64")
-        parents = reps[forest(a, b, len(group))]
+            pairs = linked_pairs(vectors[:n_low], vectors if alone else vectors[n_low:], threshold)
+        counts, least = np.zeros(len(group)), np.arange(len(group))
+        for a, b in pairs:
+            if alone:
+                a, b = a[a != b], b[a != b]
+            else:
+                b = b + n_low
+                counts += np.bincount(b, weights=copies[a], minlength=len(group))
+            counts += np.bincount(a, weights=copies[b], minlength=len(group))
+            least = joined(least, a, b)
+        counts, parents = counts.astype("int64"), reps[least]
         linked = counts > 0
         return pa.table({"rep": reps[linked], "links": counts[linked], "parent": parents[linked]})
 

@@ -11,7 +11,9 @@ from tests.llm.test_near_copies import groups
 
 
 def test_all_cosines(spark, monkeypatch):
-    monkeypatch.setattr(sv, "TILE", 100)
+    monkeypatch.setattr(sv, "TILE_NUMBERS", 2400)
+    monkeypatch.setattr(sv, "STRIP", 32)
+    monkeypatch.setattr(sv, "PAIRS", 50)
     draw = np.random.default_rng(8)
     centres = draw.normal(size=(40, 24))
     vectors = (centres[draw.integers(0, 40, 500)] + draw.normal(size=(500, 24)) * draw.choice([0.1, 0.3, 0.5], (500, 1))).astype("float32")
