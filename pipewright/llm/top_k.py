@@ -7,7 +7,8 @@ that can no longer reach the k-th best score are dropped and the rest are compac
 before the next block.
 
 Queries and candidates meet in tiles of bounded size, one task group each; only the k best
-of each tile go on.
+of each tile go on. Vectors travel as they are in the table, half as wide as the whole
+numbers made of them in the tiles.
 """
 
 from __future__ import annotations
@@ -20,21 +21,21 @@ from pyspark.sql import functions as F
 #: Dimensions added up between two prunings.
 DIMENSIONS = 16
 #: Vectors in one tile, about.
-QUERY_ROWS, CANDIDATE_ROWS = 8192, 16384
+QUERY_ROWS, CANDIDATE_ROWS = 16384, 32768
 
 
-def whole_vectors(embeddings: DataFrame, scale: float) -> DataFrame:
-    """(vec_id, codes): floor(scale * x) of each component; no rows for incomplete or non-finite vectors."""
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """(vec_id, embedding) of vectors that are complete and finite."""
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return embeddings.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("double")).alias("codes")
-    )
+    return embeddings.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable).select("vec_id", "embedding")
 
 
-def matrix(table: pa.Table) -> np.ndarray:
-    """The codes of a tile, one row for each dimension."""
-    column = table["codes"].combine_chunks()
-    return np.ascontiguousarray(column.flatten().to_numpy().reshape(len(column), -1).T)
+def matrix(table: pa.Table, scale: float) -> np.ndarray:
+    """floor(scale * x) of each component in a tile, one row for each dimension."""
+    column = table["embedding"].combine_chunks()
+    numbers = column.flatten().to_numpy().reshape(len(column), -1).T.astype("float64", order="C")
+    numbers *= scale
+    return np.floor(numbers, out=numbers)
 
 
 def rest_lengths(vectors: np.ndarray) -> np.ndarray:
@@ -68,20 +69,20 @@ def top_k(embeddings: DataFrame, every: int = 50, k: int = 5, scale: float = 256
     and only vectors of one length are compared. Rows that repeat an id are ranked one by
     one; a repeated query asks with the least of its vectors.
     """
-    vectors = whole_vectors(embeddings, scale).withColumn("dims", F.size("codes"))
-    queries = vectors.where(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min("codes").alias("codes"))
-    queries = queries.withColumn("dims", F.size("codes"))
+    vectors = usable_vectors(embeddings).withColumn("dims", F.size("embedding"))
+    queries = vectors.where(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    queries = queries.withColumn("dims", F.size("embedding"))
     rows = embeddings.select("vec_id").count()
     query_tiles, tiles = 1 + rows // every // QUERY_ROWS, 1 + rows // CANDIDATE_ROWS
 
     def tiled(side: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int) -> DataFrame:
-        placed = side.withColumn(own, F.pmod(F.xxhash64("vec_id", "codes"), F.lit(own_tiles)))
+        placed = side.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_tiles)))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_tiles - 1)))).withColumn(other, F.col(other).cast("long"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if len(left) and len(right):
-            asked, vectors = matrix(left), matrix(right)
+            asked, vectors = matrix(left, scale), matrix(right, scale)
             lengths, rests = rest_lengths(asked), rest_lengths(vectors)
             ids = right["vec_id"].to_numpy()
             for i, query_id in enumerate(left["vec_id"].to_pylist()):
