@@ -10,6 +10,7 @@ notices are compared over words joined by single spaces.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -32,18 +33,39 @@ class Notice(NamedTuple):
     fixed: tuple[str, ...] = ()
 
 
-#: Notices by license, the short ones without edits.
+#: Notices by license. Words too short to tell from others once misspelt allow no edits.
 NOTICES = (
     Notice("mit", "under the mit license", 2, ("mit",)),
     Notice("apache-2", "apache license version 2", 2, ("2",)),
     Notice("cc-by-nc", "cc by nc"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 4),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose", 4),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", 4),
     Notice("gpl", "gnu general public license", 2, ("general",)),
+    Notice("gpl-2", "gnu general public license version 2", 2, ("general", "2")),
+    Notice("gpl-3", "gnu general public license version 3", 2, ("general", "3")),
     Notice("lgpl", "gnu lesser general public license", 2, ("lesser",)),
+    Notice("agpl", "gnu affero general public license", 2, ("affero",)),
     Notice("mpl-2", "mozilla public license version 2", 2, ("2",)),
+    Notice("epl", "eclipse public license", 2, ("eclipse",)),
+    Notice("boost-1", "boost software license version 1", 2, ("boost", "1")),
+    Notice("unlicense", "free and unencumbered software released into the public domain", 4),
+    Notice("cc0-1", "cc0 1 0 universal"),
+    Notice("cc-by-sa", "cc by sa"),
+    Notice("cc-by-nd", "cc by nd"),
     Notice("cc-by-nc", "creative commons attribution noncommercial", 3),
+    Notice("cc-by-sa", "creative commons attribution sharealike", 3),
     Notice("all-rights-reserved", "all rights reserved", 1),
+    # Standard identifiers in file headers, as their words.
+    Notice("mit", "spdx license identifier mit"),
+    Notice("apache-2", "spdx license identifier apache 2 0"),
+    Notice("isc", "spdx license identifier isc"),
+    Notice("bsd", "spdx license identifier bsd"),
+    Notice("gpl-2", "spdx license identifier gpl 2 0"),
+    Notice("gpl-3", "spdx license identifier gpl 3 0"),
+    Notice("lgpl", "spdx license identifier lgpl"),
+    Notice("agpl", "spdx license identifier agpl"),
+    Notice("mpl-2", "spdx license identifier mpl 2 0"),
 )
 
 
@@ -84,12 +106,16 @@ def places(words: bytes, notice: Notice, verify: regex.Pattern) -> list[tuple[in
             elif notice.edits:
                 inexact.append((max(0, start - notice.edits), start + len(phrase) + notice.edits))
             at = words.find(piece, at + 1)
+    starts = sorted(found)
     for low, high in inexact:
         window = words[low:high]
         if all(word in window for word in fixed) and (match := verify.search(window)):
             start, end = low + match.start(), low + match.end()
-            apart = all(end <= a + 1 or start >= b - 1 for a, b, _ in found.values())
+            # No place is longer than this, so only those that start near by can overlap.
+            near = starts[bisect_left(starts, start - len(phrase) - notice.edits) : bisect_right(starts, end)]
+            apart = all(end <= a + 1 or start >= found[a][1] - 1 for a in near)
             if apart and all(word in match[0] for word in fixed):
+                insort(starts, start)
                 found[start] = (start, end, sum(match.fuzzy_counts))
     return sorted(found.values())
 

@@ -37,3 +37,15 @@ def test_misspelt_notices(make_docs, no_docs):
     assert [(p.label, p.start, p.end, p.edits) for p in found[2]] == [("mit", 1, 5, 2), ("apache-2", 7, 11, 1)]
     assert [(p.label, p.edits) for p in found[3]] == [("all-rights-reserved", 0)]
     assert licenses.license_notices(no_docs).count() == 0
+
+
+def test_versions_and_identifiers(make_docs):
+    texts = [
+        "GNU Affero General Public License; GNU General Public License, version 3 or later",
+        "// SPDX-License-Identifier: Apache-2.0",
+        "GNU Genral Public License version 2",  # misspelt where the word must stand unchanged
+        "under the MIT licence " * 3000,
+    ]
+    found = {r.doc_id: r.places for r in licenses.license_notices(make_docs(texts)).collect()}
+    assert [{p.label for p in found[i]} for i in range(3)] == [{"agpl", "gpl", "gpl-3"}, {"apache-2"}, set()]
+    assert [(p.start, p.edits) for p in found[3]] == [(4 * i, 1) for i in range(3000)]
