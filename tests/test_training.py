@@ -5,10 +5,15 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from pipewright.jobs import mining, training
+from pipewright.operators import logistic_splits
+from pipewright.operators.evaluation import binary_metrics
+from pipewright.operators.logistic_splits import NONE, Fit, SplitRows, fit_splits, score_splits
 from pipewright.sources.samples import FEATURES, usable_samples
 from pipewright.sources.tables import read_table
 
@@ -98,3 +103,33 @@ def test_recommender_scores(spark, sf001):
     bought = mining.als_implicit_scores(spark, sf001)
     # Most of what a user didn't buy scores about 0.
     assert bought.agg(F.avg("score")).first()[0] > 0.1
+
+
+def test_models_fitted_together_are_those_fitted_alone(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(600, 2)) * [1, 50]
+    label = (x[:, 0] + draw.normal(size=600) > 0.3).astype(float)
+    rows = spark.createDataFrame([(i, float(y), *map(float, v)) for i, (y, v) in enumerate(zip(label, x, strict=True))], "id long, label double, a double, b double")
+    ids = np.arange(600)
+    data = SplitRows(rows, "label", ["a", "b"]).split_by([F.col("id") % 3, F.when(F.col("id") < 5, -1).otherwise(0)])
+    fits = [Fit(0, 2, 0.0, True), Fit(0, 1, 0.02, False), Fit(0, 0, 9.0, True), Fit(0, 1, 0.02, True), Fit(1, NONE, 0.0, False)]
+    weights = fit_splits(data, fits)
+    for fit, found in zip(fits, weights, strict=True):
+        own = rows.where(F.col("id") % 3 != fit.without if fit.split == 0 else F.col("id") >= 5)
+        alone = LogisticRegression(elasticNetParam=1.0, regParam=fit.reg_param, fitIntercept=fit.fit_intercept, tol=1e-12, maxIter=500)
+        model = alone.fit(VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(own))
+        np.testing.assert_allclose(found, [model.intercept, *model.coefficients], rtol=1e-4, atol=1e-6)
+    for ranges in (2_000_000, 20):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(logistic_splits, "SCORES_PER_TASK", ranges)
+            tests = [(0, fit.without, w) for fit, w in zip(fits[:3], weights, strict=False)]
+            for (_, part, w), scored in zip(tests, score_splits(data, tests, [True] * 3), strict=True):
+                kept = ids % 3 == part
+                scores = x[kept] @ w[1:] + w[0]
+                assert scored.area_under_roc == pytest.approx(area_under_roc(scores, label[kept]), abs=1e-12)
+                assert scored.true_positive == ((scores > 0) & (label[kept] == 1)).sum()
+                exact = binary_metrics(spark.createDataFrame(np.column_stack([scores, label[kept]]).tolist(), "score double, label double"), ["areaUnderPR"])
+                assert scored.area_under_pr == pytest.approx(exact.first()["value"], abs=1e-12)
+    # Labels apart along a feature leave a model without a finite optimum.
+    apart = SplitRows(rows.withColumn("label", (F.col("a") > 0).cast("double")), "label", ["a", "b"])
+    assert np.isnan(fit_splits(apart, [Fit(0, NONE, 0.0, True)])).all()
