@@ -9,24 +9,29 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipewright.operators.evaluation import binary_metrics
-from pipewright.operators.ranking import running_sums
 from pipewright.session import stored, work_dir
 from pipewright.sources.samples import FEATURES, distinct_samples, raw_samples, usable_samples
 from pipewright.streaming.scores import start_score_stream
 
 #: Months fitted at once.
 PARALLEL_FITS = 4
+#: Values that one task puts in order.
+VALUES_PER_TASK = 2_000_000
 SCORED_MONTH = date(2026, 4, 1)
 
 
@@ -92,33 +97,65 @@ def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far each feature's values of a month lie from those of all samples known before it.
 
     ``distance`` is the largest difference between the two shares of values up to any number
-    (Kolmogorov-Smirnov). Equal values are counted first, then running sums over ranges of
-    values give both shares, so no task holds all values of a feature.
+    (Kolmogorov-Smirnov). Equal values are counted first; each range of values is then put in
+    order once for all months, so no task holds all values of a feature.
     """
     rows = distinct_samples(raw_samples(spark, root)).withColumn("known", month_of(F.greatest("recorded_at", "ingested_at")))
     named = F.array(*[F.struct(F.lit(c).alias("feature"), F.when(~F.isnan(c), F.col(c)).alias("value")) for c in FEATURES])
     rows = rows.select(month_of("recorded_at").alias("recorded"), "known", F.inline(named))
     counted = stored(rows.groupBy("feature", "value", "recorded", "known").count())
-    # A row for each month of the data.
-    months = [r["recorded"] for r in counted.select("recorded").distinct().collect()]
-    own = F.struct(F.col("recorded").alias("month"), F.lit(0).cast("long").alias("before"), F.col("count").alias("own"))
-    later = F.filter(F.array(*map(F.lit, months)).cast("array<date>"), lambda m: m > F.col("known"))
-    earlier = F.transform(later, lambda m: F.struct(m.alias("month"), F.col("count").alias("before"), F.lit(0).cast("long").alias("own")))
-    sides = counted.select("feature", "value", F.inline(F.concat(F.array(own), earlier)))
-    sides = stored(sides.groupBy("month", "feature", "value").agg(F.sum("before").alias("before"), F.sum("own").alias("own")))
-    there = F.col("value").isNotNull()
-    totals = sides.groupBy("month", "feature").agg(
-        F.coalesce(F.sum(F.when(there, F.col("before"))), F.lit(0)).alias("n_before"),
-        F.coalesce(F.sum(F.when(there, F.col("own"))), F.lit(0)).alias("n_month"),
-        F.coalesce(F.sum(F.when(~there, F.col("own"))), F.lit(0)).alias("n_missing"),
-        F.sum("before").alias("before"),
-        F.sum("own").alias("own"),
+    # A few rows for each month of the data.
+    there = F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("count"))), F.lit(0))
+    sizes = counted.groupBy("feature", "recorded", "known").agg(F.sum("count").alias("rows"), there.alias("there")).collect()
+    totals = []
+    for month in sorted({s["recorded"] for s in sizes} - {None}):
+        for feature in FEATURES:
+            before = [s for s in sizes if s["feature"] == feature and s["known"] and s["known"] < month]
+            own = [s for s in sizes if s["feature"] == feature and s["recorded"] == month]
+            if before:
+                n_month = sum(s["there"] for s in own)
+                totals.append((month, feature, sum(s["there"] for s in before), n_month, sum(s["rows"] for s in own) - n_month))
+    distances = largest_gaps(counted.where(F.col("value").isNotNull()), [t[:4] for t in totals if t[2] and t[3]], sum(s["there"] for s in sizes))
+    report = spark.createDataFrame(totals, "month date, feature string, n_before bigint, n_month bigint, n_missing bigint")
+    return report.join(F.broadcast(distances), ["month", "feature"], "left")
+
+
+def largest_gaps(counted: DataFrame, sides: list[tuple[date, str, int, int]], size: int) -> DataFrame:
+    """(month, feature, distance) for ``sides``: month, feature, and the numbers of its earlier values and its own.
+
+    ``counted`` has the ``count`` of up to ``size`` values by ``feature``, ``value``, ``recorded`` and ``known``.
+    """
+    days = [((month - date(1970, 1, 1)).days, month, *side) for month, *side in sides]
+
+    def gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        table = pa.Table.from_batches(parts) if parts else None
+        ordered: dict[str, tuple] = {}
+        for day, month, feature, n_before, n_month in days if parts else []:
+            if feature not in ordered:
+                own = table.filter(pc.equal(table["feature"], feature))
+                value, recorded, known, count = (own[c].to_numpy() for c in ("value", "recorded", "known", "count"))
+                order = np.argsort(value)
+                value = value[order]
+                ordered[feature] = value, np.flatnonzero(np.append(value[1:] != value[:-1], len(value) > 0)), recorded[order], known[order], count[order]
+            value, last, recorded, known, count = ordered[feature]
+            if len(value):
+                # Only the last of equal values has all of them up to it.
+                before, own = (np.cumsum(count * chosen)[last] for chosen in (known < day, recorded == day))
+                apart = before / n_before - own / n_month
+                row = {"month": month, "feature": feature, "first": value[0], "low": apart.min(), "high": apart.max(), "before": before[-1], "own": own[-1]}
+                yield pa.RecordBatch.from_pylist([row | {"n_before": n_before, "n_month": n_month}])
+
+    numbered = counted.select("feature", "value", F.unix_date("recorded").alias("recorded"), F.unix_date("known").alias("known"), "count")
+    tasks = max(counted.sparkSession.sparkContext.defaultParallelism, 1 + size // VALUES_PER_TASK)
+    found = numbered.repartitionByRange(tasks, "feature", "value").mapInArrow(
+        gaps, "month date, feature string, first double, low double, high double, before long, own long, n_before long, n_month long"
     )
-    totals = stored(totals.where("before > 0 AND own > 0").drop("before", "own"))
-    summed = running_sums(sides.where(there), ["month", "feature"], "value", ["before", "own"]).join(totals, ["month", "feature"])
-    apart = F.abs((F.col("before_before") + F.col("before")) / F.col("n_before") - (F.col("own_before") + F.col("own")) / F.col("n_month"))
-    distances = summed.where("n_before > 0 AND n_month > 0").groupBy("month", "feature").agg(F.max(apart).alias("distance"))
-    return totals.join(distances, ["month", "feature"], "left").select("month", "feature", "n_before", "n_month", "n_missing", "distance")
+    # One row for each range of values that a month and feature meet.
+    earlier = Window.partitionBy("month", "feature").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("before").over(earlier) / F.col("n_before") - F.sum("own").over(earlier) / F.col("n_month"), F.lit(0.0))
+    largest = F.greatest(F.abs(F.col("start") + F.col("low")), F.abs(F.col("start") + F.col("high")))
+    return found.withColumn("start", start).groupBy("month", "feature").agg(F.max(largest).alias("distance"))
 
 
 def stream_scored_samples(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

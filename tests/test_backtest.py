@@ -120,3 +120,12 @@ def test_drift_of_each_feature(spark, tmp_path):
         else:
             assert r.distance is None
     assert found[date(2026, 3, 1), "data_1"].distance > 0.7 > found[date(2026, 2, 1), "data_1"].distance
+
+
+def test_largest_gaps_over_many_ranges(spark):
+    jan, feb = date(2026, 1, 1), date(2026, 2, 1)
+    rows = [("data_1", float(i // 2), jan, jan, 1) for i in range(200)] + [("data_1", 75.0, feb, feb, 50), ("data_1", 10.0, feb, feb, 50)]
+    counted = spark.createDataFrame(rows, "feature string, value double, recorded date, known date, count long")
+    (found,) = backtest.largest_gaps(counted, [(feb, "data_1", 200, 100)], 300).collect()
+    # Just below 75, 150 of the 200 earlier values lie, but half of the month's.
+    assert (found.month, found.feature) == (feb, "data_1") and found.distance == pytest.approx(0.39)
