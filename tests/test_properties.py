@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import random
 import re
 
 import numpy as np
@@ -12,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipewright.functions.split import in_first_part
+from pipewright.functions.text import distinct_words, word_tokens
 from pipewright.jobs import metrics, mining, samples, text
 from pipewright.operators import ranking
 from pipewright.operators.labels import current_labels
-from pipewright.operators.text import near_duplicate_pairs
+from pipewright.operators.text import near_candidates, near_duplicate_pairs
 from pipewright.sources.samples import usable_samples
 from pipewright.sources.tables import read_table
 from pipewright.streaming.labels import read_current, start_label_stream, upsert_labels
@@ -67,6 +69,24 @@ def test_near_duplicates_on_built_rows(spark):
     check_near_pairs(got, brute_near_pairs(docs, 0.3))
 
 
+def test_unlike_sets_are_rarely_compared(spark):
+    # Made-up sets: 1,500 of 40 words out of 120, each with a near copy that lacks 7 of them.
+    rng = random.Random(5)
+    sets = [rng.sample([f"w{i}" for i in range(120)], 40) for _ in range(1500)]
+    rows = [(i, words) for i, words in enumerate(sets)] + [(i + 1500, words[7:]) for i, words in enumerate(sets)]
+    got = {(r["rep_a"], r["rep_b"]) for r in near_candidates(spark.createDataFrame(rows, "rep long, tokens array<string>")).collect()}
+    near = {(i, i + 1500) for i in range(1500)}
+    assert len(near & got) >= 0.98 * len(near)
+    assert len(got - near) < 0.001 * len(rows) ** 2 / 2
+
+
+def test_distinct_words_are_those_of_the_word_tokens(spark):
+    texts = [("",), (None,), (" , . ",), ("b A_1  a\tB-a",), ("Ärger\u0130x 中文 z\U0001f600z\n",)]
+    df = spark.createDataFrame(texts, "text string")
+    for r in df.select(word_tokens("text").alias("words"), distinct_words("text").alias("distinct")).collect():
+        assert r["distinct"] == (None if r["words"] is None else sorted(set(r["words"])))
+
+
 def test_near_duplicates_on_docs_table(spark, sf001):
     docs = [(r["doc_id"], r["text"]) for r in read_table(spark, sf001, "docs").select("doc_id", "text").collect()]
     got_rows = text.near_duplicate_docs(spark, sf001).collect()
