@@ -133,3 +133,26 @@ def test_models_fitted_together_are_those_fitted_alone(spark):
     # Labels apart along a feature leave a model without a finite optimum.
     apart = SplitRows(rows.withColumn("label", (F.col("a") > 0).cast("double")), "label", ["a", "b"])
     assert np.isnan(fit_splits(apart, [Fit(0, NONE, 0.0, True)])).all()
+
+
+def test_packed_rows_are_read_once_and_give_the_same_models(spark):
+    rows = spark.range(3000, numPartitions=2).select("id", F.randn(1).alias("a"), F.randn(2).alias("b"))
+    rows = rows.withColumn("label", (F.col("a") + F.randn(3) > 0).cast("double")).localCheckpoint()
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # One split with a row in no part, and one with more parts than a byte has.
+    splits = [F.when(F.col("id") > 0, F.col("id") % 3), F.col("id") % 200]
+    plain = SplitRows(rows, "label", ["a", "b"]).split_by(splits)
+    packed = SplitRows(rows.mapInArrow(counted, rows.schema), "label", ["a", "b"]).packed_by(splits)
+    fits = [Fit(split, without, reg, True) for split, without in [(0, 1), (0, NONE), (1, 150)] for reg in (0.0, 0.01)]
+    weights = fit_splits(packed, fits)
+    assert np.allclose(weights, fit_splits(plain, fits), atol=1e-9)
+    tests = [(0, 1, weights[0]), (1, 150, weights[4])]
+    assert np.allclose(score_splits(packed, tests, [True, True]), score_splits(plain, tests, [True, True]))
+    packed.unpersist()
+    assert seen.value == 2 * 3000, "once for their spread, once to be packed"
