@@ -50,6 +50,11 @@ def test_text_scan_reads_only_its_columns(spark, sf001):
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
+def test_pair_counts_are_added_up_before_their_only_shuffle(spark, sf001):
+    plan = plan_of(text.bigram_counts(spark, sf001))
+    assert plan.count("Exchange hashpartitioning(gram") == plan.count("Exchange") == 1
+
+
 def test_basket_scan_pushes_null_filter(spark, sf001):
     plan = plan_of(mining.basket_feedback(read_table(spark, sf001, "baskets")))
     assert "PushedFilters: [IsNotNull(items)" in plan

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from pipewright.functions.text import distinct_words, word_tokens
 from pipewright.jobs import metrics, mining, samples, text
 from pipewright.operators import ranking
 from pipewright.operators.labels import current_labels
-from pipewright.operators.text import near_candidates, near_duplicate_pairs
+from pipewright.operators.text import near_candidates, near_duplicate_pairs, ngram_counts, simple_tokenize
 from pipewright.sources.samples import usable_samples
 from pipewright.sources.tables import read_table
 from pipewright.streaming.labels import read_current, start_label_stream, upsert_labels
@@ -50,6 +51,19 @@ def check_near_pairs(got: dict, want: dict):
     assert len(got) >= 0.9 * len(want)
 
 
+@pytest.mark.parametrize("ids", [[1, 2, 3, 4, 5, 6], [1, 2, 3, None, 5, 6], [1, 1, 2, None, None, 1]])
+def test_pairs_are_counted_once_per_document_id(spark, ids):
+    texts = ["a b a b a", "B a b", "a  b", "", "a", "a b"]
+    occurrences, found_in = Counter(), defaultdict(set)
+    for doc_id, t in zip(ids, texts, strict=True):
+        for pair in itertools.pairwise(t.lower().split(" ")):
+            occurrences[" ".join(pair)] += 1
+            found_in[" ".join(pair)].add(doc_id)
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+    got = {r.gram: (r.n_occurrences, r.n_docs) for r in ngram_counts(simple_tokenize(docs), "tokens").collect()}
+    assert got == {gram: (n, len(found_in[gram])) for gram, n in occurrences.items()}
+
+
 def test_near_duplicates_on_built_rows(spark):
     # Made-up documents: copies, a case variant, near copies, an empty text and a null.
     base = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
